@@ -1,0 +1,19 @@
+"""Broadcasting only what is proven small.
+
+A side table is broadcast only after a bounded count shows it holds at most
+``max_rows`` rows; otherwise the join is left to Spark's shuffle joins (and AQE).
+The count reads at most ``max_rows + 1`` rows of the side, never the other input.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
