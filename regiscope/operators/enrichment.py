@@ -81,26 +81,27 @@ def enrich(
     beneficiary_sources: Iterable[str] = (config.BENEFICIARY_SOURCE,),
     innovation_sources: Iterable[str] = config.INNOVATION_SOURCES,
     weights: ScoreWeights = DEFAULT_WEIGHTS,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """The enrichment job as one lazy plan (see the module docstring).
 
     ``id_lists`` holds ``fonte, cnpj`` rows of valid ids; a source without rows, or
     an empty ``beneficiary_sources``/``innovation_sources``, makes its flag false.
     ``debt`` is the federal debt register; without it ``flag_pgfn`` is false.
+    ``facts`` may replace both with precomputed :func:`enrichment_facts`.
     """
     base = registry.drop(*[c for c in config.ENRICH_DERIVED if c in registry.columns])
     require_columns(base, config.ENRICH_REQUIRED, "registry")
     columns = base.columns
     keyed = base.withColumn(_KEY, id_key("cnpj"))
 
-    flags = {"flag_beneficiaria": list(beneficiary_sources), "flag_inova": list(innovation_sources)}
-    if id_lists is None and debt is None:
+    if facts is None and (id_lists is not None or debt is not None):
+        facts = enrichment_facts(id_lists, debt, beneficiary_sources, innovation_sources)
+    if facts is None:
         joined = keyed.withColumn("tem_divida", F.lit(False)) \
                       .withColumn("flag_beneficiaria", F.lit(False)) \
                       .withColumn("flag_inova", F.lit(False))
     else:
-        facts = key_facts(debt=debt, id_lists=id_lists, flags=flags if id_lists is not None else {},
-                          debt_detail=False)
         joined = attach_facts(keyed, facts, _KEY)
         for name in ("tem_divida", "flag_beneficiaria", "flag_inova"):
             if name not in joined.columns:
@@ -121,6 +122,18 @@ def enrich(
     return out.select(*columns, *config.ENRICH_DERIVED)
 
 
+def enrichment_facts(
+    id_lists: DataFrame | None,
+    debt: DataFrame | None,
+    beneficiary_sources: Iterable[str] = (config.BENEFICIARY_SOURCE,),
+    innovation_sources: Iterable[str] = config.INNOVATION_SOURCES,
+) -> DataFrame:
+    """Per-key ``tem_divida``, ``flag_beneficiaria`` and ``flag_inova`` in one aggregation."""
+    flags = {"flag_beneficiaria": list(beneficiary_sources), "flag_inova": list(innovation_sources)}
+    return key_facts(debt=debt, id_lists=id_lists, flags=flags if id_lists is not None else {},
+                     debt_detail=False)
+
+
 def is_potential(status: str = "situacao", regime: str = "regime_tributario",
                  tier: str = "pd_nivel", beneficiary: str = "flag_beneficiaria") -> Column:
     """Potential non-user: active, normal regime, has an R&D tier, not a beneficiary."""
