@@ -9,6 +9,7 @@ from regiscope.functions import id_key
 from regiscope.operators import debt as D
 from regiscope.operators.facts import attach_facts, key_facts
 from regiscope.plans import inputs
+from regiscope.plans import sql_parts as Q
 
 
 def debt_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,3 +59,28 @@ def debt_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = inputs.tables(spark, base_dir)
     facts = key_facts(debt=t.debt_records)
     return attach_facts(t.establishments.withColumn("key", id_key("cnpj")), facts)
+
+
+# -- SQL stating the results (DuckDB, over the input tables as views) -------------------
+
+DEBT_ROLLUP_SQL = Q.with_ctes(Q.DEBT_CTE, """
+SELECT key AS cnpj, divida, previdenciario, nao_previdenciario, fgts,
+       qtd_inscricoes::BIGINT AS qtd_inscricoes, qtd_bloqueantes::BIGINT AS qtd_bloqueantes
+FROM debt_by_key""")
+
+FISCAL_REGULARITY_SQL = Q.with_ctes(Q.DEBT_CTE, f"""
+SELECT cnpj, ({Q.key()} NOT IN (SELECT key FROM debt_once WHERE bloqueante)) AS regular
+FROM establishments""")
+
+DEBT_BY_TYPE_AND_STATUS_SQL = Q.with_ctes(Q.DEBT_CTE, """
+SELECT tipo, bloqueante, count(*)::BIGINT AS n, sum(valor)::DECIMAL(18,2) AS valor
+FROM debt_once GROUP BY tipo, bloqueante""")
+
+DEBT_BY_MUNICIPALITY_SQL = Q.with_ctes(Q.DEBT_CTE + f""",
+places AS (SELECT DISTINCT municipio_nome, {Q.key()} AS key FROM establishments)""", """
+SELECT p.municipio_nome, count(*)::BIGINT AS devedores, sum(d.divida)::DECIMAL(18,2) AS divida
+FROM places p JOIN debt_by_key d ON d.key = p.key GROUP BY p.municipio_nome""")
+
+DEBTORS_WITHOUT_REGISTRY_SQL = Q.with_ctes(Q.DEBT_CTE, f"""
+SELECT key AS cnpj, divida, qtd_inscricoes::BIGINT AS qtd_inscricoes FROM debt_by_key
+WHERE key NOT IN (SELECT {Q.key()} FROM establishments)""")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from regiscope import config
 from regiscope.functions import count_where, id_key, is_active
-from regiscope.operators.enrichment import is_potential
+from regiscope.operators.enrichment import classify_activity, is_potential
 from regiscope.operators.ranking import number_rows, top_k
 from regiscope.plans import inputs
+from regiscope.plans import sql_parts as Q
 from regiscope.sources import new_output_dir, report_id_lists, write_csv, write_parquet
 
 log = logging.getLogger("regiscope.enrichment")
@@ -43,6 +44,18 @@ def load_id_lists(spark: SparkSession, base_dir: str, report: bool = True) -> Da
     return ids
 
 
+def activity_tier_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every activity code in use, as stored, with its R&D tier and number of rows.
+
+    Codes are counted first (a partial aggregate), so the tier lookup runs on one
+    row per distinct code.
+    """
+    t = inputs.tables(spark, base_dir)
+    codes = (t.establishments.where(F.col("cnae_principal").isNotNull() & (F.col("cnae_principal") != ""))
+             .groupBy("cnae_principal").agg(F.count("*").alias("n")))
+    return classify_activity(codes, inputs.clean_rules(t)).select("cnae_principal", "pd_nivel", "n")
+
+
 def input_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned rules per level and type, and valid ids per list source."""
     t = inputs.tables(spark, base_dir)
@@ -122,8 +135,7 @@ def _prospects(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = potential_rows(spark, base_dir).select(
         id_key("cnpj").alias("cnpj"), "flag_inova", "score_incentivo", "razao_social",
         "municipio_nome")
-    rank = F.struct(F.col("flag_inova").cast("int"), F.col("score_incentivo"))
-    best = F.max_by(F.struct("flag_inova", "score_incentivo", "razao_social", "municipio_nome"), rank)
+    best = F.max(F.struct("flag_inova", "score_incentivo", "razao_social", "municipio_nome"))
     return rows.groupBy("cnpj").agg(best.alias("b")).select("cnpj", "b.*")
 
 
@@ -182,3 +194,81 @@ def potential_by_activity(spark: SparkSession, base_dir: str) -> DataFrame:
             F.avg("score_incentivo").cast("double").alias("score_medio"),
         )
     )
+
+
+# -- SQL stating the results (DuckDB, over the input tables as views) -------------------
+
+LOAD_ACTIVITY_RULES_SQL = Q.with_ctes(Q.RULES_CTE, "SELECT nivel, tipo, codigo FROM rules_clean")
+
+LOAD_ID_LISTS_SQL = Q.with_ctes(Q.LISTS_CTE, "SELECT fonte, cnpj FROM list_ids")
+
+INPUT_COUNTS_SQL = Q.with_ctes(Q.RULES_CTE + "," + Q.LISTS_CTE + """,
+groups(nivel, tipo) AS (VALUES ('alta', 'divisao'), ('alta', 'classe'), ('media', 'divisao'))""", """
+SELECT 'regra' AS entrada, g.nivel || ' ' || g.tipo AS grupo, count(r.codigo)::BIGINT AS n
+FROM groups g LEFT JOIN rules_clean r ON g.nivel = r.nivel AND g.tipo = r.tipo GROUP BY g.nivel, g.tipo
+UNION ALL
+SELECT 'lista', s.fonte, count(i.cnpj)::BIGINT
+FROM (SELECT DISTINCT fonte FROM list_lines) s LEFT JOIN list_ids i ON s.fonte = i.fonte GROUP BY s.fonte""")
+
+ACTIVITY_TIER_CODES_SQL = Q.with_ctes(Q.RULES_CTE, f"""
+SELECT cnae_principal, {Q.tier('cnae_principal')} AS pd_nivel, count(*)::BIGINT AS n
+FROM establishments WHERE cnae_principal IS NOT NULL AND cnae_principal <> ''
+GROUP BY cnae_principal""")
+
+ENRICHED_COLUMNS = (
+    "cnpj, razao_social, nome_fantasia, matriz_filial, situacao, data_situacao, data_abertura, "
+    "cnae_principal, natureza, porte, capital_social, opcao_simples, opcao_mei, municipio_nome, cep, "
+    "logradouro, telefone, email, qtd_socios, regime_tributario, flag_pgfn, pd_nivel, "
+    "flag_beneficiaria, flag_inova, score_incentivo"
+)
+
+ENRICH_REGISTRY_SQL = Q.with_ctes(Q.ENRICHED_CTE, f"SELECT {ENRICHED_COLUMNS} FROM enriched")
+
+ENRICHMENT_SUMMARY_SQL = Q.with_ctes(Q.ENRICHED_CTE, f"""
+SELECT count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE pd_nivel IS NOT NULL)::BIGINT AS com_pd,
+       count(*) FILTER (WHERE flag_beneficiaria)::BIGINT AS ja_usam,
+       count(*) FILTER (WHERE {Q.POTENTIAL})::BIGINT AS potenciais
+FROM enriched""")
+
+POTENTIAL_FILTER_SQL = Q.with_ctes(Q.ENRICHED_CTE, f"""
+SELECT cnpj, razao_social, municipio_nome, pd_nivel, flag_inova, score_incentivo
+FROM enriched WHERE {Q.POTENTIAL}""")
+
+RD_TIER_FILTER_SQL = Q.with_ctes(Q.ENRICHED_CTE, """
+SELECT cnpj, cnae_principal, pd_nivel FROM enriched WHERE pd_nivel IN ('Alta')""")
+
+_PROSPECTS = Q.ENRICHED_CTE + f""",
+prospect_rows AS (
+  SELECT {Q.key()} AS cnpj, flag_inova, score_incentivo, razao_social, municipio_nome,
+         row_number() OVER (PARTITION BY {Q.key()} ORDER BY flag_inova DESC, score_incentivo DESC NULLS LAST,
+                            razao_social DESC NULLS LAST, municipio_nome DESC NULLS LAST) AS rn
+  FROM enriched WHERE {Q.POTENTIAL}
+),
+prospects AS (
+  SELECT row_number() OVER (ORDER BY flag_inova DESC, score_incentivo DESC NULLS LAST, cnpj)::INTEGER AS pos,
+         cnpj, flag_inova, score_incentivo, razao_social, municipio_nome
+  FROM prospect_rows WHERE rn = 1
+)"""
+
+PRIORITIZE_PROSPECTS_SQL = Q.with_ctes(_PROSPECTS, "SELECT * FROM prospects WHERE pos <= 100")
+
+EXPORT_PROSPECTS_SQL = Q.with_ctes(_PROSPECTS, "SELECT * FROM prospects")
+
+SCORE_DISTRIBUTION_SQL = Q.with_ctes(Q.ENRICHED_CTE, """
+SELECT score_incentivo, count(*)::BIGINT AS n, count(*) FILTER (WHERE situacao = 'Ativa')::BIGINT AS n_ativas
+FROM enriched WHERE score_incentivo IS NOT NULL GROUP BY score_incentivo""")
+
+MUNICIPALITY_PROFILE_SQL = Q.with_ctes(Q.ENRICHED_CTE, f"""
+SELECT municipio_nome, count(*)::BIGINT AS total,
+       count(*) FILTER (WHERE situacao = 'Ativa')::BIGINT AS ativas,
+       count(*) FILTER (WHERE pd_nivel IS NOT NULL)::BIGINT AS com_pd,
+       count(*) FILTER (WHERE {Q.POTENTIAL})::BIGINT AS potenciais,
+       count(*) FILTER (WHERE flag_beneficiaria)::BIGINT AS beneficiarias,
+       count(*) FILTER (WHERE flag_pgfn)::BIGINT AS devedores
+FROM enriched GROUP BY municipio_nome""")
+
+POTENTIAL_BY_ACTIVITY_SQL = Q.with_ctes(Q.ENRICHED_CTE, f"""
+SELECT substr(cnae_principal, 1, 2) AS divisao, pd_nivel, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE flag_inova)::BIGINT AS n_inova, avg(score_incentivo)::DOUBLE AS score_medio
+FROM enriched WHERE {Q.POTENTIAL} GROUP BY ALL""")

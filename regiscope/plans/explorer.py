@@ -18,6 +18,7 @@ from regiscope.operators import explorer as X
 from regiscope.operators.facts import attach_facts, fact_count, fact_flag, fact_money, key_facts
 from regiscope.operators.ranking import number_rows, top_k
 from regiscope.plans import inputs
+from regiscope.plans import sql_parts as Q
 from regiscope.sources import Tables, new_output_dir, write_csv, write_parquet
 
 EXPLORER_COLUMNS = (
@@ -201,3 +202,85 @@ def export_filtered_csv(spark: SparkSession, base_dir: str,
     path = out_dir or new_output_dir(spark, "export_filtered_csv")
     write_csv(numbered, path)
     return numbered
+
+
+# -- SQL stating the results (DuckDB, over the input tables as views) -------------------
+
+_EXPLORER_SELECT = (
+    "cnpj, razao_social, natureza, matriz_filial, situacao, data_abertura, cnae_principal, porte, "
+    "capital_social, municipio_nome, telefone, email, qtd_socios, regime_tributario, flag_pgfn, "
+    "divida, divida_previdenciario, divida_nao_previdenciario, divida_fgts, qtd_inscricoes_uniao, "
+    "flag_ceis, flag_cnep, flag_energia, flag_anvisa, flag_comex, flag_pat"
+)
+
+
+def _over_explorer(body: str) -> str:
+    return Q.with_ctes(Q.EXPLORER_CTE, body)
+
+
+BUILD_EXPLORER_TABLE_SQL = _over_explorer(f"SELECT {_EXPLORER_SELECT} FROM explorer")
+
+NAME_SEARCH_SQL = _over_explorer(f"""
+SELECT cnpj, razao_social FROM explorer WHERE contains({Q.fold('razao_social')}, 'industria')""")
+
+SECTOR_FILTER_SQL = _over_explorer("""
+SELECT cnpj, cnae_principal FROM explorer
+WHERE regexp_matches(substr(cnae_principal, 1, 2), '^[0-9]{2}$')
+  AND EXISTS (SELECT 1 FROM sectors s WHERE s.secao IN ('C')
+              AND CAST(substr(cnae_principal, 1, 2) AS INTEGER) BETWEEN s.divisao_inicio AND s.divisao_fim)""")
+
+ACTIVITY_PREFIX_FILTER_SQL = _over_explorer(f"""
+SELECT cnpj, cnae_principal FROM explorer WHERE starts_with({Q.key('cnae_principal')}, '62')""")
+
+ATTRIBUTE_FILTER_SQL = _over_explorer("""
+SELECT cnpj, situacao, regime_tributario, porte, matriz_filial FROM explorer
+WHERE situacao IN ('Ativa') AND regime_tributario IN ('Normal (Presumido/Real)')
+  AND porte IN ('Demais', 'Empresa de Pequeno Porte (EPP)') AND matriz_filial IN ('Matriz')""")
+
+PARTNER_RANGE_FILTER_SQL = _over_explorer("""
+SELECT cnpj, qtd_socios FROM explorer WHERE qtd_socios >= 2 AND qtd_socios <= 5""")
+
+CONTACT_FILTER_SQL = _over_explorer(f"""
+SELECT cnpj, email, telefone FROM explorer
+WHERE coalesce({Q.trim_ws('email')}, '') <> '' AND coalesce({Q.trim_ws('telefone')}, '') = ''""")
+
+MIN_CAPITAL_FILTER_SQL = _over_explorer("""
+SELECT cnpj, capital_social FROM explorer WHERE capital_social >= 100000""")
+
+OPENED_SINCE_FILTER_SQL = _over_explorer("""
+SELECT cnpj, data_abertura FROM explorer WHERE data_abertura >= DATE '2015-01-01'""")
+
+DEBT_BAND_FILTER_SQL = _over_explorer("""
+SELECT cnpj, divida FROM explorer WHERE divida >= 100000 AND divida < 1000000""")
+
+ID_SEARCH_SQL = _over_explorer("""
+SELECT cnpj FROM explorer WHERE contains(replace(replace(replace(cnpj, '.', ''), '/', ''), '-', ''), '0430001')""")
+
+REGISTER_FLAG_FILTER_SQL = _over_explorer("""
+SELECT cnpj, flag_comex, flag_ceis FROM explorer WHERE flag_comex AND NOT flag_ceis""")
+
+SORTED_PAGE_SQL = _over_explorer(f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY capital_social DESC NULLS LAST, {Q.key()} ASC, cnpj ASC,
+                            razao_social ASC NULLS LAST)::INTEGER AS pos,
+         cnpj, razao_social, capital_social
+  FROM explorer) WHERE pos BETWEEN 101 AND 150""")
+
+_SEARCH_WHERE = f"""contains({Q.fold('razao_social')}, 'industria') AND situacao IN ('Ativa')
+  AND regime_tributario IN ('Normal (Presumido/Real)') AND capital_social >= 100000 AND NOT flag_pgfn"""
+
+_SEARCH_ORDER = (f"razao_social ASC NULLS LAST, {Q.key()} ASC, cnpj ASC, situacao ASC NULLS LAST, "
+                 "municipio_nome ASC NULLS LAST, regime_tributario ASC NULLS LAST, "
+                 "capital_social ASC NULLS LAST, divida ASC NULLS LAST")
+
+EXPLORER_SEARCH_SQL = _over_explorer(f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY {_SEARCH_ORDER})::INTEGER AS pos,
+         cnpj, razao_social, situacao, municipio_nome, regime_tributario, capital_social, divida
+  FROM explorer WHERE {_SEARCH_WHERE}) WHERE pos <= 50""")
+
+EXPORT_FILTERED_CSV_SQL = _over_explorer(f"""
+SELECT row_number() OVER (ORDER BY {_SEARCH_ORDER}, telefone ASC NULLS LAST, email ASC NULLS LAST)::INTEGER AS pos,
+       cnpj, razao_social, situacao, municipio_nome, regime_tributario, capital_social, divida,
+       telefone, email
+FROM explorer WHERE {_SEARCH_WHERE}""")

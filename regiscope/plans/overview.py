@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from regiscope import config
 from regiscope.operators import overview as O
 from regiscope.plans import inputs
+from regiscope.plans import sql_parts as Q
 from regiscope.plans.explorer import explorer_table
 from regiscope.sources import Tables, new_output_dir, write_json_document
 
@@ -177,3 +178,104 @@ def overview_snapshot(spark: SparkSession, base_dir: str, as_of: _dt.date = conf
     path = out_dir or new_output_dir(spark, "overview_snapshot")
     write_json_document(doc, path)
     return spark.read.schema(doc.schema).json(path)
+
+
+# -- SQL stating the results (DuckDB, over the input tables as views) -------------------
+
+REGISTRY_TOTALS_SQL = """
+SELECT count(*)::BIGINT AS total, count(*) FILTER (WHERE situacao = 'Ativa')::BIGINT AS total_ativas
+FROM establishments"""
+
+COUNT_BY_STATUS_SQL = "SELECT situacao, count(*)::BIGINT AS n FROM establishments GROUP BY situacao"
+
+COUNT_BY_REGIME_SQL = f"""
+SELECT {Q.REGIME} AS regime, count(*)::BIGINT AS n FROM establishments WHERE situacao = 'Ativa' GROUP BY 1"""
+
+COUNT_BY_SIZE_SQL = """
+SELECT porte, count(*)::BIGINT AS n FROM establishments WHERE situacao = 'Ativa' GROUP BY porte"""
+
+REGIME_BY_SIZE_SQL = f"""
+SELECT {Q.REGIME} AS regime, porte, count(*)::BIGINT AS n
+FROM establishments WHERE situacao = 'Ativa' GROUP BY 1, 2"""
+
+
+def _top(select_key: str, where: str, k: int, key_name: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, {select_key} ASC)::INTEGER AS pos,
+         {select_key} AS {key_name}, count(*)::BIGINT AS n
+  FROM establishments WHERE situacao = 'Ativa' AND {where} GROUP BY {select_key}
+) WHERE pos <= {k}"""
+
+
+TOP_LEGAL_NATURES_SQL = _top("natureza", "natureza IS NOT NULL", 15, "natureza")
+
+TOP_MUNICIPALITIES_SQL = _top("municipio_nome", "municipio_nome IS NOT NULL", 30, "municipio")
+
+TOP_ACTIVITIES_SQL = f"""
+WITH codes AS (
+  SELECT {Q.key('cnae_principal')} AS code FROM establishments
+  WHERE situacao = 'Ativa' AND {Q.key('cnae_principal')} <> ''
+),
+ranked AS (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, code ASC)::INTEGER AS pos, code, count(*)::BIGINT AS n
+  FROM codes GROUP BY code
+)
+SELECT r.pos, r.code AS cnae_principal, l.descricao, r.n
+FROM ranked r LEFT JOIN activity_labels l ON l.codigo = r.code WHERE r.pos <= 30"""
+
+OPENINGS_BY_YEAR_SQL = """
+SELECT year(data_abertura)::INTEGER AS ano, count(*)::BIGINT AS n FROM establishments
+WHERE data_abertura IS NOT NULL AND year(data_abertura) BETWEEN 1990 AND 2026 GROUP BY 1"""
+
+OPENING_SURVIVAL_SQL = """
+SELECT year(data_abertura)::INTEGER AS ano, count(*)::BIGINT AS abertas,
+       count(*) FILTER (WHERE situacao = 'Ativa')::BIGINT AS ativas,
+       (count(*) FILTER (WHERE situacao = 'Ativa'))::DOUBLE / count(*) AS taxa_ativas
+FROM establishments WHERE data_abertura IS NOT NULL AND year(data_abertura) BETWEEN 1990 AND 2026 GROUP BY 1"""
+
+CAPITAL_HISTOGRAM_SQL = """
+WITH bands(faixa, ord) AS (VALUES ('Ate 10 mil', 1), ('10 mil - 100 mil', 2), ('100 mil - 1 mi', 3),
+                                  ('1 mi - 10 mi', 4), ('Acima de 10 mi', 5)),
+banded AS (
+  SELECT CASE WHEN capital_social IS NULL OR capital_social <= 10000 THEN 1
+              WHEN capital_social <= 100000 THEN 2 WHEN capital_social <= 1000000 THEN 3
+              WHEN capital_social <= 10000000 THEN 4 ELSE 5 END AS ord
+  FROM establishments WHERE situacao = 'Ativa'
+)
+SELECT b.faixa, count(x.ord)::BIGINT AS n FROM bands b LEFT JOIN banded x ON x.ord = b.ord GROUP BY b.faixa"""
+
+FLAG_COUNTS_SQL = Q.with_ctes(Q.EXPLORER_CTE, """
+SELECT * FROM (VALUES
+  ('Divida Ativa Uniao (PGFN)', (SELECT count(*) FILTER (WHERE flag_pgfn) FROM explorer)),
+  ('CEIS (inidoneas)', (SELECT count(*) FILTER (WHERE flag_ceis) FROM explorer)),
+  ('CNEP (anticorrupcao)', (SELECT count(*) FILTER (WHERE flag_cnep) FROM explorer)),
+  ('Setor eletrico', (SELECT count(*) FILTER (WHERE flag_energia) FROM explorer)),
+  ('ANVISA (AFE)', (SELECT count(*) FILTER (WHERE flag_anvisa) FROM explorer)),
+  ('Comercio exterior (RADAR)', (SELECT count(*) FILTER (WHERE flag_comex) FROM explorer)),
+  ('Beneficiaria PAT', (SELECT count(*) FILTER (WHERE flag_pat) FROM explorer))
+) AS t(rotulo, n)""")
+
+_REGISTRY_DEBTORS = Q.DEBT_CTE + f""",
+registry_debtors AS (
+  SELECT * FROM debt_by_key WHERE key IN (SELECT {Q.key()} FROM establishments)
+)"""
+
+DEBT_TOTALS_SQL = Q.with_ctes(_REGISTRY_DEBTORS, """
+SELECT count(*)::BIGINT AS cnpjs_com_divida,
+       coalesce(sum(divida), 0)::DECIMAL(18,2) AS total,
+       coalesce(sum(previdenciario), 0)::DECIMAL(18,2) AS previdenciario,
+       coalesce(sum(nao_previdenciario), 0)::DECIMAL(18,2) AS nao_previdenciario,
+       coalesce(sum(fgts), 0)::DECIMAL(18,2) AS fgts
+FROM registry_debtors""")
+
+TOP_DEBTORS_SQL = Q.with_ctes(_REGISTRY_DEBTORS + f""",
+names AS (
+  SELECT {Q.key()} AS key, min(razao_social) AS razao_social, min(municipio_nome) AS municipio_nome
+  FROM establishments GROUP BY 1
+)""", """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY d.divida DESC, d.key ASC)::INTEGER AS pos, d.key AS cnpj,
+         n.razao_social, n.municipio_nome, d.divida, d.qtd_inscricoes::BIGINT AS qtd_inscricoes_uniao
+  FROM registry_debtors d JOIN names n ON n.key = d.key
+) WHERE pos <= 20""")

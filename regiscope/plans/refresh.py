@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regiscope.operators.updates import feed_winners, merge_feed, status_transitions as _transitions
 from regiscope.plans import inputs
+from regiscope.plans import sql_parts as Q
 from regiscope.sources import current_version, new_output_dir, publish_version
 
 
@@ -40,3 +41,37 @@ def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids per (old, new) registration status between the snapshot and the feed."""
     t = inputs.tables(spark, base_dir)
     return _transitions(t.establishments, feed_winners(t.registry_updates))
+
+
+# -- SQL stating the results (DuckDB, over the input tables as views) -------------------
+
+_UPDATE_COLS = ("razao_social", "matriz_filial", "situacao", "data_situacao", "data_abertura",
+                "cnae_principal", "natureza", "porte", "capital_social", "opcao_simples", "opcao_mei",
+                "municipio_nome")
+
+WINNERS_CTE = f"""
+winners AS (
+  SELECT * FROM (
+    SELECT {Q.key()} AS key, *,
+           row_number() OVER (PARTITION BY {Q.key()} ORDER BY changed_at DESC, received_at DESC,
+                              update_id DESC) AS rn
+    FROM registry_updates) WHERE rn = 1
+)"""
+
+REFRESH_REGISTRY_SQL = Q.with_ctes(WINNERS_CTE, f"""
+SELECT e.cnpj, {", ".join(f"CASE WHEN w.key IS NOT NULL THEN w.{c} ELSE e.{c} END AS {c}" if c in _UPDATE_COLS else f"e.{c}"
+                          for c in ("razao_social", "nome_fantasia", "matriz_filial", "situacao", "data_situacao",
+                                    "data_abertura", "cnae_principal", "natureza", "porte", "capital_social",
+                                    "opcao_simples", "opcao_mei", "municipio_nome", "cep", "logradouro",
+                                    "telefone", "email", "qtd_socios"))}
+FROM establishments e LEFT JOIN winners w ON w.key = {Q.key('e.cnpj')}
+UNION ALL
+SELECT w.cnpj, w.razao_social, NULL, w.matriz_filial, w.situacao, w.data_situacao, w.data_abertura,
+       w.cnae_principal, w.natureza, w.porte, w.capital_social, w.opcao_simples, w.opcao_mei,
+       w.municipio_nome, NULL, NULL, NULL, NULL, NULL
+FROM winners w WHERE w.key NOT IN (SELECT {Q.key()} FROM establishments)""")
+
+STATUS_TRANSITIONS_SQL = Q.with_ctes(WINNERS_CTE + f""",
+before AS (SELECT DISTINCT {Q.key()} AS key, situacao AS de FROM establishments)""", """
+SELECT b.de, w.situacao AS para, count(*)::BIGINT AS n
+FROM before b JOIN winners w ON w.key = b.key WHERE b.de IS DISTINCT FROM w.situacao GROUP BY 1, 2""")

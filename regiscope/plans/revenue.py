@@ -11,6 +11,7 @@ from regiscope.functions import count_where, division_number, id_key, id_root, i
 from regiscope.operators.debt import MONEY, ZERO, money_sum
 from regiscope.operators.facts import attach_facts, fact_count, key_facts
 from regiscope.plans import inputs
+from regiscope.plans import sql_parts as Q
 from regiscope.sources import Tables
 
 
@@ -139,3 +140,77 @@ def group_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("inova").alias("inova"),
         F.max("score_max").cast("int").alias("score_max"),
     )
+
+
+# -- SQL stating the results (DuckDB, over the input tables as views) -------------------
+
+_LATEST = f"""
+rev_rows AS (
+  SELECT {Q.key()} AS cnpj, ano, fonte, receita_bruta FROM revenue_reports WHERE receita_bruta IS NOT NULL
+),
+rev_latest AS (
+  SELECT cnpj, max(ano) AS ano FROM rev_rows GROUP BY cnpj
+),
+rev AS (
+  SELECT r.cnpj, r.ano::INTEGER AS ano, max(r.receita_bruta)::DECIMAL(18,2) AS receita_bruta,
+         count(DISTINCT r.fonte)::INTEGER AS n_fontes
+  FROM rev_rows r JOIN rev_latest l ON l.cnpj = r.cnpj AND l.ano = r.ano GROUP BY r.cnpj, r.ano
+)"""
+
+REVENUE_LATEST_SQL = Q.with_ctes(_LATEST, """
+SELECT cnpj, ano, receita_bruta, n_fontes, receita_bruta > 78000000 AS acima_limite FROM rev""")
+
+_FINANCIAL = """
+fin AS (SELECT divisao_inicio AS lo, divisao_fim AS hi FROM sectors WHERE secao = 'K')"""
+
+
+def _real_profit(alias: str = "") -> str:
+    p = f"{alias}." if alias else ""
+    div = f"CASE WHEN regexp_matches(substr({p}cnae_principal, 1, 2), '^[0-9]{{2}}$') THEN CAST(substr({p}cnae_principal, 1, 2) AS INTEGER) END"
+    return (f"(coalesce(rv.receita_bruta > 78000000, false) OR coalesce({p}porte = 'Demais', false) "
+            f"OR coalesce({p}capital_social >= 1000000, false) "
+            f"OR coalesce(EXISTS (SELECT 1 FROM fin WHERE {div} BETWEEN fin.lo AND fin.hi), false))")
+
+
+PROBABLE_REAL_PROFIT_SQL = Q.with_ctes(_LATEST + "," + _FINANCIAL, f"""
+SELECT e.cnpj, rv.receita_bruta AS receita_usada, {_real_profit('e')} AS provavel_lucro_real
+FROM establishments e LEFT JOIN rev rv ON rv.cnpj = {Q.key('e.cnpj')}""")
+
+ELIGIBILITY_FUNNEL_SQL = Q.with_ctes(Q.ENRICHED_CTE + "," + Q.DEBT_CTE + "," + _LATEST + "," + _FINANCIAL + f""",
+staged AS (
+  SELECT x.*, {_real_profit('x')} AS lucro_real,
+         {Q.key('x.cnpj')} NOT IN (SELECT key FROM debt_once WHERE bloqueante) AS regular
+  FROM enriched x LEFT JOIN rev rv ON rv.cnpj = {Q.key('x.cnpj')}
+),
+counts AS (
+  SELECT count(*) AS c1,
+         count(*) FILTER (WHERE situacao = 'Ativa' AND regime_tributario = 'Normal (Presumido/Real)') AS c2,
+         count(*) FILTER (WHERE situacao = 'Ativa' AND regime_tributario = 'Normal (Presumido/Real)' AND lucro_real) AS c3,
+         count(*) FILTER (WHERE situacao = 'Ativa' AND regime_tributario = 'Normal (Presumido/Real)' AND lucro_real
+                          AND pd_nivel IS NOT NULL) AS c4,
+         count(*) FILTER (WHERE situacao = 'Ativa' AND regime_tributario = 'Normal (Presumido/Real)' AND lucro_real
+                          AND pd_nivel IS NOT NULL AND regular) AS c5,
+         count(*) FILTER (WHERE situacao = 'Ativa' AND regime_tributario = 'Normal (Presumido/Real)' AND lucro_real
+                          AND pd_nivel IS NOT NULL AND regular AND NOT flag_beneficiaria) AS c6
+  FROM staged
+)""", """
+SELECT 1 AS etapa, 'total' AS nome, c1::BIGINT AS n FROM counts
+UNION ALL SELECT 2, 'ativas_regime_normal', c2::BIGINT FROM counts
+UNION ALL SELECT 3, 'provavel_lucro_real', c3::BIGINT FROM counts
+UNION ALL SELECT 4, 'com_pd', c4::BIGINT FROM counts
+UNION ALL SELECT 5, 'regulares', c5::BIGINT FROM counts
+UNION ALL SELECT 6, 'nao_beneficiarias', c6::BIGINT FROM counts""")
+
+GROUP_ROLLUP_SQL = Q.with_ctes(Q.ENRICHED_CTE + "," + Q.DEBT_CTE + f""",
+per_id AS (
+  SELECT {Q.key()} AS key, bool_or(situacao = 'Ativa') AS ativo, bool_or(flag_beneficiaria) AS beneficiaria,
+         bool_or(flag_inova) AS inova, max(score_incentivo) AS score_max
+  FROM enriched WHERE length({Q.key()}) = 14 GROUP BY 1
+)""", """
+SELECT substr(p.key, 1, 8) AS raiz, count(*)::BIGINT AS n_estabelecimentos,
+       count(*) FILTER (WHERE p.ativo)::BIGINT AS n_ativos,
+       bool_or(substr(p.key, 9, 4) = '0001') AS tem_matriz,
+       coalesce(sum(d.divida), 0)::DECIMAL(18,2) AS divida,
+       bool_or(p.beneficiaria) AS beneficiaria, bool_or(p.inova) AS inova,
+       max(p.score_max)::INTEGER AS score_max
+FROM per_id p LEFT JOIN debt_by_key d ON d.key = p.key GROUP BY 1""")

@@ -61,3 +61,10 @@ def daily_status_changes(spark: SparkSession, base_dir: str, out_root: str | Non
                   files_per_batch=files_per_batch)
     query.awaitTermination()
     return current_counts(spark, root)
+
+
+# -- SQL stating the final result (DuckDB, the feed as a table) ----------------------------
+
+DAILY_STATUS_CHANGES_SQL = """
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS dia, situacao, count(DISTINCT update_id)::BIGINT AS n
+FROM registry_updates GROUP BY 1, 2"""
