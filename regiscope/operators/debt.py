@@ -15,7 +15,11 @@ from regiscope import config
 from regiscope.functions import count_where, fold_label, id_key
 
 MONEY = "decimal(18,2)"
-ZERO = F.lit(0).cast(MONEY)
+
+
+def zero() -> Column:
+    """0.00 as money."""
+    return F.lit(0).cast(MONEY)
 
 
 def blocking(status="situacao_inscricao") -> Column:
@@ -41,11 +45,11 @@ def debt_records_once(debt: DataFrame) -> DataFrame:
 
 def money_sum(c: Column) -> Column:
     """Exact decimal sum as decimal(18,2), 0.00 on empty input."""
-    return F.coalesce(F.sum(c), ZERO).cast(MONEY)
+    return F.coalesce(F.sum(c), zero()).cast(MONEY)
 
 
 def type_part(tipo: str) -> Column:
-    return F.when(F.col("tipo") == tipo, F.col("valor")).otherwise(ZERO)
+    return F.when(F.col("tipo") == tipo, F.col("valor")).otherwise(zero())
 
 
 def debt_rollup(debt: DataFrame) -> DataFrame:

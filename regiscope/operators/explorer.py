@@ -2,9 +2,11 @@
 
 Each control of the explorer becomes a ``Column`` predicate built from literals
 (so '%', '_', quotes and backslashes in typed text are plain characters); the
-set controls are ANDed into one ``where``. Predicates on bare columns (status,
-regime, size, capital, opening date, partners) reach the Parquet scan as pushed
-filters when the explorer table is read from files. The sector control is a
+set controls are ANDed into one ``where``, where a NULL comparison drops the row
+just as false does, so only the negated three-state controls coalesce NULL.
+Predicates on bare columns (status, regime, size, capital, opening date,
+partners) reach the Parquet scan as pushed filters when the explorer table is
+read from files. The sector control is a
 semi-join with the chosen sections' divisions, a table of at most 100 rows.
 """
 
@@ -50,7 +52,7 @@ def name_predicate(text: str | None, col: str = "razao_social") -> Column | None
     """Folded name contains folded text; NULL names never match; empty text: no filter."""
     if not text:
         return None
-    return F.coalesce(fold(F.col(col)).contains(fold(F.lit(text))), F.lit(False))
+    return fold(F.col(col)).contains(fold(F.lit(text)))
 
 
 def activity_prefix_predicate(prefix: str | None, col: str = "cnae_principal") -> Column | None:
@@ -58,7 +60,7 @@ def activity_prefix_predicate(prefix: str | None, col: str = "cnae_principal") -
     needle = _ascii_digits(prefix)
     if not needle:
         return None
-    return F.coalesce(digits_only(F.col(col)).startswith(needle), F.lit(False))
+    return digits_only(F.col(col)).startswith(needle)
 
 
 def attribute_predicate(values: Mapping[str, Iterable[str] | None]) -> Column | None:
@@ -69,7 +71,7 @@ def attribute_predicate(values: Mapping[str, Iterable[str] | None]) -> Column |
             raise ValueError(f"unknown attribute filter: {col}")
         allowed = list(allowed or [])
         if allowed:
-            preds.append(F.coalesce(F.col(col).isin(allowed), F.lit(False)))
+            preds.append(F.col(col).isin(allowed))
     return _and(preds)
 
 
@@ -77,9 +79,9 @@ def partner_predicate(lo: int | None = None, hi: int | None = None,
                       col: str = "qtd_socios") -> Column | None:
     preds = []
     if lo is not None:
-        preds.append(F.coalesce(F.col(col) >= F.lit(lo), F.lit(False)))
+        preds.append(F.col(col) >= F.lit(lo))
     if hi is not None:
-        preds.append(F.coalesce(F.col(col) <= F.lit(hi), F.lit(False)))
+        preds.append(F.col(col) <= F.lit(hi))
     return _and(preds)
 
 
@@ -103,22 +105,22 @@ def min_capital_predicate(amount, col: str = "capital_social") -> Column | None:
     """Capital at least ``amount`` as exact decimals; NULL capital never matches."""
     if amount is None:
         return None
-    return F.coalesce(F.col(col) >= F.lit(Decimal(str(amount))), F.lit(False))
+    return F.col(col) >= F.lit(Decimal(str(amount)))
 
 
 def opened_since_predicate(year: int | None, col: str = "data_abertura") -> Column | None:
     if year is None:
         return None
-    return F.coalesce(F.col(col) >= F.lit(_dt.date(int(year), 1, 1)), F.lit(False))
+    return F.col(col) >= F.lit(_dt.date(int(year), 1, 1))
 
 
 def debt_band_predicate(lo=None, hi=None, col: str = "divida") -> Column | None:
     """divida >= lo and, when hi is set, divida < hi."""
     preds = []
     if lo is not None:
-        preds.append(F.coalesce(F.col(col) >= F.lit(Decimal(str(lo))), F.lit(False)))
+        preds.append(F.col(col) >= F.lit(Decimal(str(lo))))
     if hi is not None:
-        preds.append(F.coalesce(F.col(col) < F.lit(Decimal(str(hi))), F.lit(False)))
+        preds.append(F.col(col) < F.lit(Decimal(str(hi))))
     return _and(preds)
 
 
@@ -127,7 +129,7 @@ def id_predicate(text: str | None, col: str = "cnpj") -> Column | None:
     needle = _ascii_digits(text)
     if not needle:
         return None
-    return F.coalesce(F.translate(F.col(col), "./-", "").contains(needle), F.lit(False))
+    return F.translate(F.col(col), "./-", "").contains(needle)
 
 
 def register_predicate(states: Mapping[str, str]) -> Column | None:

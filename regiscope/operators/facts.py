@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from regiscope import config
 from regiscope.functions import count_where, id_key
-from regiscope.operators.debt import MONEY, ZERO, debt_records_once, money_sum
+from regiscope.operators.debt import MONEY, debt_records_once, money_sum, zero
 
 _FACT_SCHEMA = (
     ("kind", "string"),
@@ -90,10 +90,10 @@ def key_facts(
         aggs.append(F.max(is_debt).alias("tem_divida"))
     if debt is not None and debt_detail:
         def part(tipo):
-            return F.when(is_debt & (F.col("tipo") == tipo), F.col("valor")).otherwise(ZERO)
+            return F.when(is_debt & (F.col("tipo") == tipo), F.col("valor")).otherwise(zero())
 
         aggs += [
-            money_sum(F.when(is_debt, F.col("valor")).otherwise(ZERO)).alias("divida"),
+            money_sum(F.when(is_debt, F.col("valor")).otherwise(zero())).alias("divida"),
             money_sum(part(config.DEBT_SOCIAL_SECURITY)).alias("divida_previdenciario"),
             money_sum(part(config.DEBT_OTHER)).alias("divida_nao_previdenciario"),
             money_sum(part(config.DEBT_FGTS)).alias("divida_fgts"),
@@ -115,7 +115,7 @@ def fact_flag(name: str) -> Column:
 
 
 def fact_money(name: str) -> Column:
-    return F.coalesce(F.col(name), ZERO).cast(MONEY)
+    return F.coalesce(F.col(name), zero()).cast(MONEY)
 
 
 def fact_count(name: str) -> Column:

@@ -271,8 +271,11 @@ FROM registry_debtors""")
 
 TOP_DEBTORS_SQL = Q.with_ctes(_REGISTRY_DEBTORS + f""",
 names AS (
-  SELECT {Q.key()} AS key, min(razao_social) AS razao_social, min(municipio_nome) AS municipio_nome
-  FROM establishments GROUP BY 1
+  SELECT key, razao_social, municipio_nome FROM (
+    SELECT {Q.key()} AS key, razao_social, municipio_nome,
+           row_number() OVER (PARTITION BY {Q.key()} ORDER BY razao_social ASC NULLS FIRST,
+                              municipio_nome ASC NULLS FIRST) AS rn
+    FROM establishments) WHERE rn = 1
 )""", """
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY d.divida DESC, d.key ASC)::INTEGER AS pos, d.key AS cnpj,

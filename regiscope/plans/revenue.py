@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regiscope import config
 from regiscope.functions import count_where, division_number, id_key, id_root, is_active
-from regiscope.operators.debt import MONEY, ZERO, money_sum
+from regiscope.operators.debt import MONEY, money_sum, zero
 from regiscope.operators.facts import attach_facts, fact_count, key_facts
 from regiscope.plans import inputs
 from regiscope.plans import sql_parts as Q
@@ -135,7 +135,7 @@ def group_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("*").alias("n_estabelecimentos"),
         count_where(F.col("ativo")).alias("n_ativos"),
         F.max(F.substring("key", 9, 4) == "0001").alias("tem_matriz"),
-        money_sum(F.coalesce(F.col("divida"), ZERO)).alias("divida"),
+        money_sum(F.coalesce(F.col("divida"), zero())).alias("divida"),
         F.max("beneficiaria").alias("beneficiaria"),
         F.max("inova").alias("inova"),
         F.max("score_max").cast("int").alias("score_max"),

@@ -115,7 +115,7 @@ def read_list_files(spark: SparkSession, files: dict[str, list[str]]) -> DataFra
     frames = []
     for fonte, paths in files.items():
         for path in paths:
-            text = spark.read.option("wholetext", True).text(path)
+            text = spark.read.text(path, wholetext=True)
             lines = text.select(
                 F.lit(path.rsplit("/", 1)[-1]).alias("arquivo"),
                 F.lit(fonte).alias("fonte"),
