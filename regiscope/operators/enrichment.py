@@ -5,8 +5,9 @@ regime, the federal-debt flag, the R&D tier, the beneficiary and innovator flags
 and the fit score. Derived columns already present are replaced, so running it on
 its own output changes nothing.
 
-Plan: the rules become two lookups unique per prefix, broadcast behind a size
-check (map-side joins). Debt presence and list membership come from one per-key
+Plan: the rules become two lookups unique per prefix; Spark broadcasts them
+after its own size check (the planner's estimate, then AQE's measured size) and
+joins them map-side. Debt presence and list membership come from one per-key
 aggregation joined once; the registry is shuffled once on its key and no row is
 ever multiplied.
 """
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from regiscope import config
 from regiscope.config import DEFAULT_WEIGHTS, ScoreWeights
 from regiscope.functions import id_key, tax_regime
-from regiscope.operators.broadcast import bounded_broadcast
 from regiscope.operators.facts import attach_facts, fact_flag, key_facts
 from regiscope.sources.rules import tier_lookups
 from regiscope.sources.tables import require_columns
@@ -43,8 +43,8 @@ def classify_activity(df: DataFrame, clean_rules: DataFrame, code: str = "cnae_p
                     .withColumn("_p2", F.substring(F.col(code), 1, 2))
     joined = (
         with_prefix
-        .join(bounded_broadcast(classes), F.col("_p4") == F.col("class_prefix"), "left")
-        .join(bounded_broadcast(divisions), F.col("_p2") == F.col("division_prefix"), "left")
+        .join(classes, F.col("_p4") == F.col("class_prefix"), "left")
+        .join(divisions, F.col("_p2") == F.col("division_prefix"), "left")
     )
     tier = (
         F.when(F.coalesce(F.col("_is_high_class"), F.lit(False)), F.lit(config.TIER_HIGH))

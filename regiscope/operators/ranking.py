@@ -6,7 +6,8 @@ so the cut never sorts the whole table. Positions of a cut are numbered on the
 cut itself. Positions over a whole result (exports) are computed from a range
 sort: each range partition numbers its rows locally and adds the row count of
 the partitions before it, which needs one small aggregate of one row per
-partition and no single-task window.
+partition (broadcast: its size is the partition count) and no single-task
+window.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiscope.operators.broadcast import bounded_broadcast
 
 _LOCAL_BITS = 33
 
@@ -54,7 +54,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos",
     counts = frozen.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = frozen.join(bounded_broadcast(offsets), "_part")
+    numbered = frozen.join(F.broadcast(offsets), "_part")
     numbered = numbered.withColumn(pos, (F.col("_offset") + F.col("_local") + 1).cast("int"))
     return numbered.drop("_mid", "_part", "_local", "_offset").sortWithinPartitions(pos)
 

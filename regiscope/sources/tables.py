@@ -44,11 +44,14 @@ class Tables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.base_dir, name)
+        return self._frames[name]
 
     def path(self, name: str) -> str:
         return table_path(self.base_dir, name)
