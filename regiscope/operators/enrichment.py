@@ -82,13 +82,17 @@ def enrich(
     innovation_sources: Iterable[str] = config.INNOVATION_SOURCES,
     weights: ScoreWeights = DEFAULT_WEIGHTS,
     facts: DataFrame | None = None,
+    keep_facts: Iterable[str] = (),
 ) -> DataFrame:
     """The enrichment job as one lazy plan (see the module docstring).
 
     ``id_lists`` holds ``fonte, cnpj`` rows of valid ids; a source without rows, or
     an empty ``beneficiary_sources``/``innovation_sources``, makes its flag false.
     ``debt`` is the federal debt register; without it ``flag_pgfn`` is false.
-    ``facts`` may replace both with precomputed :func:`enrichment_facts`.
+    ``facts`` may replace both with precomputed per-key facts (``tem_divida``,
+    ``flag_beneficiaria``, ``flag_inova``, see :func:`enrichment_facts`);
+    ``keep_facts`` names further fact columns to carry into the output, so a job
+    needing more per-id facts still joins the registry only once.
     """
     base = registry.drop(*[c for c in config.ENRICH_DERIVED if c in registry.columns])
     require_columns(base, config.ENRICH_REQUIRED, "registry")
@@ -119,7 +123,7 @@ def enrich(
     points = score_points(F.col("regime_tributario"), F.col("pd_nivel"), F.col("flag_inova"),
                           F.col("porte"), F.col("capital_social"), F.col("flag_pgfn"), weights)
     out = out.withColumn("score_incentivo", incentive_score(F.col("flag_beneficiaria"), points))
-    return out.select(*columns, *config.ENRICH_DERIVED)
+    return out.select(*columns, *config.ENRICH_DERIVED, *keep_facts)
 
 
 def enrichment_facts(

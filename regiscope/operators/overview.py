@@ -190,3 +190,48 @@ def distinct_roots_by_municipality(registry: DataFrame, rsd: float = 0.01) -> Da
     rows = active(registry).where(F.col("municipio_nome").isNotNull() & (F.length(key) == 14))
     return rows.groupBy("municipio_nome").agg(
         F.approx_count_distinct(F.substring(key, 1, 8), rsd).cast("double").alias("n_raizes"))
+
+
+def panel_counts(registry: DataFrame, since: int = config.FIRST_OVERVIEW_YEAR,
+                 until: int = config.SNAPSHOT_DATE.year) -> DataFrame:
+    """Every registry panel of the overview from one scan and one aggregation.
+
+    Each row contributes one entry per panel it belongs to (``panel``, ``k1``,
+    ``k2``); a single partial aggregation then counts all panels, so the registry
+    is read once instead of once per panel. Panels: ``total``, ``ativas``,
+    ``situacao`` (all rows), ``ano`` (all rows opened in [since, until]) and, over
+    active rows, ``regime``, ``porte``, ``natureza``, ``cnae`` (digits),
+    ``municipio``, ``regime_porte`` and ``faixa``.
+    """
+    act = is_active()
+    regime = tax_regime()
+    code = blank_to_null(digits_only("cnae_principal"))
+    opened = ((F.col("data_abertura") >= F.lit(_dt.date(since, 1, 1)))
+              & (F.col("data_abertura") <= F.lit(_dt.date(until, 12, 31))))
+
+    def entry(panel: str, k1=None, k2=None, when: Column | None = None) -> Column:
+        e = F.struct(F.lit(panel).alias("panel"),
+                     (k1 if k1 is not None else F.lit(None)).cast("string").alias("k1"),
+                     (k2 if k2 is not None else F.lit(None)).cast("string").alias("k2"))
+        return e if when is None else F.when(when, e)
+
+    entries = F.array(
+        entry("total"),
+        entry("ativas", when=act),
+        entry("situacao", F.col("situacao")),
+        entry("ano", F.year("data_abertura"), when=opened),
+        entry("regime", regime, when=act),
+        entry("porte", F.col("porte"), when=act),
+        entry("natureza", F.col("natureza"), when=act & F.col("natureza").isNotNull()),
+        entry("cnae", code, when=act & code.isNotNull()),
+        entry("municipio", F.col("municipio_nome"), when=act & F.col("municipio_nome").isNotNull()),
+        entry("regime_porte", regime, F.col("porte"), when=act),
+        entry("faixa", capital_band(), when=act),
+    )
+    rows = registry.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    return rows.groupBy("panel", "k1", "k2").agg(F.count("*").alias("n"))
+
+
+def panel(counts: DataFrame, name: str) -> DataFrame:
+    """The rows of one panel of :func:`panel_counts`."""
+    return counts.where(F.col("panel") == name)

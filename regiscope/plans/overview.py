@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiscope import config
@@ -127,42 +127,77 @@ def _panel(df: DataFrame, name: str, fields: list[str], cmp) -> DataFrame:
     return df.agg(arr.alias(name)).withColumn("_one", F.lit(1))
 
 
+def _registry_arrays(t: Tables) -> DataFrame:
+    """All registry panels of the document as arrays in one row.
+
+    One scan and one aggregation count every panel (:func:`panel_counts`); a
+    window per panel ranks its groups (bounded: one row per distinct status,
+    regime, size, nature, activity code, city, year or band); one global
+    aggregation then gathers each panel's rows, or its top-k rows, into arrays.
+    """
+    counts = O.panel_counts(t.establishments)
+    rank = Window.partitionBy("panel").orderBy(F.col("n").desc(), F.col("k1").asc(), F.col("k2").asc())
+    ranked = counts.withColumn("pos", F.row_number().over(rank).cast("int"))
+    labels = t.activity_labels.select(F.col("codigo").alias("k1"), "descricao")
+    ranked = ranked.join(labels, "k1", "left")
+
+    def is_(name: str) -> Column:
+        return F.col("panel") == name
+
+    def gather(name: str, fields, cmp, k: int | None = None) -> Column:
+        cond = is_(name) if k is None else is_(name) & (F.col("pos") <= k)
+        return F.array_sort(F.collect_list(F.when(cond, F.struct(*fields))), cmp)
+
+    def count_of(name: str, k1: str | None = None) -> Column:
+        cond = is_(name) if k1 is None else is_(name) & (F.col("k1") == k1)
+        return F.coalesce(F.max(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
+
+    k1 = F.col("k1")
+    n = F.col("n")
+    pos = F.col("pos")
+    arrays = ranked.agg(
+        count_of("total").alias("total"),
+        count_of("ativas").alias("total_ativas"),
+        gather("situacao", [k1.alias("situacao"), n], _cmp_desc_n_then("situacao")).alias("por_situacao"),
+        gather("regime", [k1.alias("regime"), n], _cmp_desc_n_then("regime")).alias("por_regime"),
+        gather("porte", [k1.alias("porte"), n], _cmp_desc_n_then("porte")).alias("por_porte"),
+        gather("natureza", [pos, k1.alias("natureza"), n], _cmp_field("pos"), 15).alias("por_natureza"),
+        gather("cnae", [pos, k1.alias("cnae_principal"), F.col("descricao"), n], _cmp_field("pos"), 30)
+        .alias("top_cnae"),
+        gather("municipio", [pos, k1.alias("municipio"), n], _cmp_field("pos"), 30).alias("top_municipio"),
+        gather("ano", [k1.cast("int").alias("ano"), n], _cmp_field("ano")).alias("por_ano"),
+        gather("regime_porte", [k1.alias("regime"), F.col("k2").alias("porte"), n, pos],
+               _cmp_field("pos")).alias("regime_x_porte"),
+        *[count_of("faixa", lab).alias(f"_b{i}") for i, (lab, _) in enumerate(config.CAPITAL_BANDS)],
+    )
+    bands = F.array(*[F.struct(F.lit(lab).alias("faixa"), F.col(f"_b{i}").alias("n"))
+                      for i, (lab, _) in enumerate(config.CAPITAL_BANDS)])
+    return arrays.withColumn("capital_buckets", F.array_sort(bands, _cmp_desc_n_then("faixa"))) \
+                 .withColumn("regime_x_porte", F.transform(
+                     "regime_x_porte", lambda r: F.struct(r["regime"].alias("regime"),
+                                                          r["porte"].alias("porte"), r["n"].alias("n"))))
+
+
 def snapshot_frame(t: Tables, as_of: _dt.date = config.SNAPSHOT_DATE) -> DataFrame:
     """The overview document as a one-row DataFrame.
 
-    Each panel is a bounded aggregate (one row per status, regime, size, year or
-    band, or a top-k cut); each becomes one array in a one-row frame, and the
-    frames are joined on a constant key (one row each side).
+    The registry panels come from one scan (:func:`_registry_arrays`); the
+    register counts, the debt totals and the debt ranking are one-row frames of
+    their own, joined on a constant key (one row on each side).
     """
     reg = t.establishments
     debt = t.debt_records
-    totals = O.registry_totals(reg).withColumn("_one", F.lit(1))
-    panels = [
-        _panel(O.count_by_status(reg), "por_situacao", ["situacao", "n"], _cmp_desc_n_then("situacao")),
-        _panel(O.count_by_regime(reg), "por_regime", ["regime", "n"], _cmp_desc_n_then("regime")),
-        _panel(O.count_by_size(reg), "por_porte", ["porte", "n"], _cmp_desc_n_then("porte")),
-        _panel(O.top_legal_natures(reg), "por_natureza", ["pos", "natureza", "n"], _cmp_field("pos")),
-        _panel(O.top_activities(reg, t.activity_labels), "top_cnae",
-               ["pos", "cnae_principal", "descricao", "n"], _cmp_field("pos")),
-        _panel(O.top_municipalities(reg), "top_municipio", ["pos", "municipio", "n"], _cmp_field("pos")),
-        _panel(O.openings_by_year(reg), "por_ano", ["ano", "n"], _cmp_field("ano")),
-        _panel(O.regime_by_size(reg).withColumn("_rp", F.concat_ws("\u0000", "regime", "porte")),
-               "regime_x_porte", ["regime", "porte", "n", "_rp"], _cmp_desc_n_then("_rp")),
-        _panel(O.capital_histogram(reg), "capital_buckets", ["faixa", "n"], _cmp_desc_n_then("faixa")),
+    parts = [
         O.flag_counts(explorer_table(t)).agg(
-            F.map_from_entries(F.collect_list(F.struct("rotulo", "n"))).alias("flags")
-        ).withColumn("_one", F.lit(1)),
-        O.debt_totals(reg, debt).select(F.struct("*").alias("pgfn")).withColumn("_one", F.lit(1)),
+            F.map_from_entries(F.collect_list(F.struct("rotulo", "n"))).alias("flags")),
+        O.debt_totals(reg, debt).select(F.struct("*").alias("pgfn")),
         _panel(O.top_debtors(reg, debt), "pgfn_top",
                ["pos", "cnpj", "razao_social", "municipio_nome", "divida", "qtd_inscricoes_uniao"],
-               _cmp_field("pos")),
+               _cmp_field("pos")).drop("_one"),
     ]
-    doc = totals
-    for p in panels:
-        doc = doc.join(p, "_one")
-    doc = doc.withColumn("regime_x_porte", F.transform(
-        "regime_x_porte", lambda s: F.struct(s["regime"].alias("regime"), s["porte"].alias("porte"),
-                                             s["n"].alias("n"))))
+    doc = _registry_arrays(t).withColumn("_one", F.lit(1))
+    for p in parts:
+        doc = doc.join(p.withColumn("_one", F.lit(1)), "_one")
     return doc.select(
         F.lit(as_of.strftime("%d/%m/%Y")).alias("gerado_em"),
         "total", "total_ativas", "por_situacao", "por_regime", "por_porte", "por_natureza",

@@ -10,6 +10,7 @@ from regiscope import config
 from regiscope.functions import count_where, division_number, id_key, id_root, is_active
 from regiscope.operators.debt import MONEY, money_sum, zero
 from regiscope.operators.facts import attach_facts, fact_count, key_facts
+from regiscope.operators.enrichment import enrich
 from regiscope.plans import inputs
 from regiscope.plans import sql_parts as Q
 from regiscope.sources import Tables
@@ -88,15 +89,19 @@ FUNNEL_STAGES = (
 def eligibility_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Survivors after each cumulative stage of the documented eligibility funnel.
 
-    One scan of the enriched registry joined once to per-id facts (revenue and
-    blocking debt), then one aggregate of six cumulative counts.
+    The per-id facts the stages need (debt presence and blocking records, list
+    flags, latest revenue) come from one aggregation joined to the registry once,
+    inside the enrichment; one aggregate of six cumulative counts follows.
     """
     t = inputs.tables(spark, base_dir)
-    enriched = inputs.enriched(t)
-    facts = key_facts(debt=t.debt_records, revenue=t.revenue_reports)
-    keyed = enriched.withColumn("_key", id_key("cnpj")).withColumn("_div", division_number("cnae_principal"))
-    rows = attach_facts(keyed, facts, "_key").join(F.broadcast(financial_divisions(t.sectors)),
-                                                   "_div", "left")
+    flags = {"flag_beneficiaria": [config.BENEFICIARY_SOURCE],
+             "flag_inova": list(config.INNOVATION_SOURCES)}
+    facts = key_facts(debt=t.debt_records, id_lists=inputs.id_lists(t), flags=flags,
+                      revenue=t.revenue_reports)
+    enriched = enrich(t.establishments, inputs.clean_rules(t), facts=facts,
+                      keep_facts=("qtd_bloqueantes", "receita_usada"))
+    rows = enriched.withColumn("_div", division_number("cnae_principal")) \
+                   .join(F.broadcast(financial_divisions(t.sectors)), "_div", "left")
     s2 = is_active() & (F.col("regime_tributario") == config.REGIME_NORMAL)
     s3 = s2 & real_profit_test(F.col("receita_usada"), F.col("porte"), F.col("capital_social"),
                                F.col("_financeiro"))

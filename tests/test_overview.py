@@ -114,3 +114,25 @@ def test_top_debtors_one_row_per_id(spark, odd):
     assert len(ids) == len(set(ids)) <= 20
     debts = [r["divida"] for r in rows]
     assert debts == sorted(debts, reverse=True) and all(isinstance(d, Decimal) for d in debts)
+
+
+def test_snapshot_arrays_equal_panel_jobs(spark, sf01):
+    from regiscope.plans import inputs
+
+    doc = O.snapshot_frame(inputs.tables(spark, sf01)).first()
+
+    def as_rows(arr):
+        return [tuple(x.asDict().values()) for x in arr]
+
+    def by_n(df, key):
+        rows = [tuple(r) for r in df.collect()]
+        return sorted(rows, key=lambda r: (-r[-1], r[0] is None, r[0] or ""))
+
+    assert as_rows(doc["por_regime"]) == by_n(O.count_by_regime(spark, sf01), "regime")
+    assert as_rows(doc["por_porte"]) == by_n(O.count_by_size(spark, sf01), "porte")
+    assert as_rows(doc["capital_buckets"]) == by_n(O.capital_histogram(spark, sf01), "faixa")
+    for name, job in (("por_natureza", O.top_legal_natures), ("top_cnae", O.top_activities),
+                      ("top_municipio", O.top_municipalities), ("pgfn_top", O.top_debtors)):
+        want = [tuple(r) for r in job(spark, sf01).orderBy("pos").collect()]
+        assert as_rows(doc[name]) == want, name
+    assert doc["total_ativas"] == O.registry_totals(spark, sf01).first()["total_ativas"]
