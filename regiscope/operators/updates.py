@@ -32,29 +32,30 @@ def feed_winners(updates: DataFrame) -> DataFrame:
 
 
 def merge_feed(registry: DataFrame, winners: DataFrame) -> DataFrame:
-    """Upsert the winners into the registry with one full outer join on the key.
+    """Upsert the winners into the registry.
 
     Registry rows of a winning key (repeats included) take the winner's feed
-    columns, NULLs included, and keep their id and other columns; a winning key
-    with no registry row adds one row with the winner's id and columns.
+    columns, NULLs included, and keep their id and other columns: a left join
+    of the registry to the winners (unique per key, so rows never multiply, and
+    AQE can split a hot registry key). A winning key with no registry row adds one
+    row with the winner's id and columns: an anti join of the winners with the
+    registry's distinct keys.
     """
     columns = registry.columns
-    reg = registry.withColumn("_key", id_key("cnpj")).withColumn("_in_registry", F.lit(True))
+    reg = registry.withColumn("_key", id_key("cnpj"))
     win = winners.select(F.col("key").alias("_key"), F.lit(True).alias("_won"),
-                         F.col("cnpj").alias("_w_cnpj"),
                          *[F.col(c).alias(f"_w_{c}") for c in UPDATE_COLUMNS])
-    joined = reg.join(win, "_key", "full_outer")
-    won = F.coalesce(F.col("_won"), F.lit(False))
-    out = []
-    for c in columns:
-        if c == "cnpj":
-            out.append(F.when(F.col("_in_registry").isNull(), F.col("_w_cnpj")).otherwise(F.col("cnpj"))
-                       .alias("cnpj"))
-        elif c in UPDATE_COLUMNS:
-            out.append(F.when(won, F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)
+    updated = reg.join(win, "_key", "left").select(*[
+        F.when(F.coalesce(F.col("_won"), F.lit(False)), F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c)
+        if c in UPDATE_COLUMNS else F.col(c)
+        for c in columns
+    ])
+    known = reg.select("_key").distinct()
+    fresh = winners.join(known, winners["key"] == known["_key"], "left_anti").select(*[
+        F.col(c) if c == "cnpj" or c in UPDATE_COLUMNS else F.lit(None).cast(registry.schema[c].dataType).alias(c)
+        for c in columns
+    ])
+    return updated.unionByName(fresh)
 
 
 def status_transitions(registry: DataFrame, winners: DataFrame) -> DataFrame:
