@@ -241,3 +241,65 @@ def explorer_order(sort: str, ascending: bool, then: Sequence[str] = ()) -> list
     first = F.col(sort).asc_nulls_last() if ascending else F.col(sort).desc_nulls_last()
     return [first, id_key("cnpj").asc_nulls_last(), F.col("cnpj").asc_nulls_last(),
             *[F.col(c).asc_nulls_last() for c in then]]
+
+
+# -- one function per control, for direct use on an explorer table --------------------
+
+def filter_name(df: DataFrame, text: str | None) -> DataFrame:
+    return apply(df, name_predicate(text))
+
+
+def filter_activity(df: DataFrame, prefix: str | None) -> DataFrame:
+    return apply(df, activity_prefix_predicate(prefix))
+
+
+def filter_attributes(df: DataFrame, **values: Iterable[str] | None) -> DataFrame:
+    return apply(df, attribute_predicate(values))
+
+
+def filter_partners(df: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    return apply(df, partner_predicate(lo, hi))
+
+
+def filter_contact(df: DataFrame, email: str = ANY, telefone: str = ANY) -> DataFrame:
+    return apply(df, contact_predicate(email, telefone))
+
+
+def filter_min_capital(df: DataFrame, amount) -> DataFrame:
+    return apply(df, min_capital_predicate(amount))
+
+
+def filter_opened_since(df: DataFrame, year: int | None) -> DataFrame:
+    return apply(df, opened_since_predicate(year))
+
+
+def filter_debt(df: DataFrame, lo=None, hi=None) -> DataFrame:
+    return apply(df, debt_band_predicate(lo, hi))
+
+
+def filter_id(df: DataFrame, text: str | None) -> DataFrame:
+    return apply(df, id_predicate(text))
+
+
+def filter_flags(df: DataFrame, states: Mapping[str, str]) -> DataFrame:
+    return apply(df, register_predicate(states))
+
+
+def filter_rd_tier(df: DataFrame, tiers: Iterable[str] | None) -> DataFrame:
+    """Rows whose R&D tier is in ``tiers``; NULL never matches; empty: no filter."""
+    tiers = list(tiers or [])
+    return df.where(F.col("pd_nivel").isin(tiers)) if tiers else df
+
+
+def sort_results(df: DataFrame, col: str = "razao_social", ascending: bool = True,
+                 then: Sequence[str] = ()) -> DataFrame:
+    """The rows in the explorer order for ``col`` (a displayed column)."""
+    return df.orderBy(*explorer_order(col, ascending, then))
+
+
+def page_results(df: DataFrame, page: int = 1, size: int = 50, col: str = "razao_social",
+                 ascending: bool = True, then: Sequence[str] = ()) -> DataFrame:
+    """One page of rows in the explorer order, with a 1-based ``pos``."""
+    from regiscope.operators.ranking import top_k
+
+    return top_k(df, explorer_order(col, ascending, then), size, offset=(page - 1) * size)

@@ -148,14 +148,23 @@ def debt_totals(registry: DataFrame, debt: DataFrame) -> DataFrame:
     )
 
 
-def top_debtors(registry: DataFrame, debt: DataFrame, k: int = 20) -> DataFrame:
+def top_debtors(registry: DataFrame, debt: DataFrame, k: int = 20, dedupe: bool = True) -> DataFrame:
     """The ``k`` registry ids with the largest debt, one row per id, with a name and city.
 
     Names are looked up for the ``k`` ranked ids only: the ranked rows are joined
-    back to the registry (a broadcast of ``k`` rows) and reduced per id.
+    back to the registry (a broadcast of ``k`` rows) and reduced per id. With
+    ``dedupe=False`` the ranking is over registry rows instead, so an id held by
+    repeated rows appears once per row.
     """
     d = registry_debtors(registry, debt).select(
         F.col("key").alias("cnpj"), "divida", F.col("qtd_inscricoes").alias("qtd_inscricoes_uniao"))
+    if not dedupe:
+        rows = registry.select(id_key("cnpj").alias("cnpj"), "razao_social", "municipio_nome")
+        per_row = rows.join(d, "cnpj")
+        order = [F.col("divida").desc(), F.col("cnpj").asc(), F.col("razao_social").asc(),
+                 F.col("municipio_nome").asc()]
+        return top_k(per_row, order, k).select(
+            "pos", "cnpj", "razao_social", "municipio_nome", "divida", "qtd_inscricoes_uniao")
     ranked = top_k(d, [F.col("divida").desc(), F.col("cnpj").asc()], k)
     names = (
         registry.select(id_key("cnpj").alias("cnpj"), "razao_social", "municipio_nome")

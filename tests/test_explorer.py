@@ -147,3 +147,24 @@ def test_export_filtered_csv_matches_returned_rows(spark, sf01, scratch_dir):
     non_null = [c for c in caps if c is not None]
     assert non_null == sorted(non_null, reverse=True)
     assert all(c is None for c in caps[len(non_null):])
+
+
+def test_named_filters_equal_predicates(rows):
+    assert _ids(X.filter_name(rows, "industria")) == _ids(X.apply(rows, X.name_predicate("industria")))
+    assert _ids(X.filter_debt(rows, 100000)) == _ids(X.apply(rows, X.debt_band_predicate(100000)))
+    assert _ids(X.filter_id(rows, "abc")) == _ids(rows)
+    page = X.page_results(rows, page=2, size=2, col="divida", ascending=False).collect()
+    assert [r["pos"] for r in page] == [3, 4]
+    ordered = [r["cnpj"] for r in X.sort_results(rows, "divida", ascending=False).collect()]
+    assert [r["cnpj"] for r in page] == ordered[2:4]
+
+
+def test_top_debtors_without_dedupe_keeps_repeated_rows(spark, odd):
+    from regiscope.operators import overview as OV
+    from regiscope.plans import inputs
+
+    t = inputs.tables(spark, odd)
+    rows = OV.top_debtors(t.establishments, t.debt_records, k=50, dedupe=False).collect()
+    assert [r["pos"] for r in rows] == list(range(1, len(rows) + 1))
+    debts = [r["divida"] for r in rows]
+    assert debts == sorted(debts, reverse=True)
