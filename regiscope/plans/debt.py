@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiscope.functions import id_key
+from regiscope.functions import count_where, id_key
 from regiscope.operators import debt as D
 from regiscope.operators.facts import attach_facts, key_facts
 from regiscope.plans import inputs
@@ -54,6 +54,25 @@ def debtors_without_registry(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("key").alias("cnpj"), "divida", "qtd_inscricoes")
 
 
+def debt_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Federal debt per inscription year and debt type, over the whole register.
+
+    Each inscription counts once: records, amount, records taken to court and
+    blocking records, to show how old the debt stock is and how much of it
+    still blocks fiscal regularity.
+    """
+    t = inputs.tables(spark, base_dir)
+    recs = t.debt_records.dropDuplicates(["numero_inscricao"]).select(
+        F.year("data_inscricao").cast("int").alias("ano"), "tipo",
+        F.col("valor").cast(D.MONEY).alias("valor"), "ajuizada", D.blocking().alias("bloqueante"))
+    return recs.groupBy("ano", "tipo").agg(
+        F.count("*").alias("n"),
+        D.money_sum(F.col("valor")).alias("valor"),
+        count_where(F.coalesce(F.col("ajuizada"), F.lit(False))).alias("ajuizadas"),
+        count_where(F.col("bloqueante")).alias("bloqueantes"),
+    )
+
+
 def debt_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry rows with their debt rollup (0 where there is none)."""
     t = inputs.tables(spark, base_dir)
@@ -84,3 +103,15 @@ FROM places p JOIN debt_by_key d ON d.key = p.key GROUP BY p.municipio_nome""")
 DEBTORS_WITHOUT_REGISTRY_SQL = Q.with_ctes(Q.DEBT_CTE, f"""
 SELECT key AS cnpj, divida, qtd_inscricoes::BIGINT AS qtd_inscricoes FROM debt_by_key
 WHERE key NOT IN (SELECT {Q.key()} FROM establishments)""")
+
+DEBT_BY_YEAR_SQL = f"""
+WITH once AS (
+  SELECT numero_inscricao, any_value(data_inscricao) AS d, any_value(tipo) AS tipo,
+         any_value(valor)::DECIMAL(18,2) AS valor, bool_or(coalesce(ajuizada, false)) AS ajuizada,
+         bool_or({Q.BLOCKING}) AS bloqueante
+  FROM debt_records GROUP BY numero_inscricao
+)
+SELECT year(d)::INTEGER AS ano, tipo, count(*)::BIGINT AS n, sum(valor)::DECIMAL(18,2) AS valor,
+       count(*) FILTER (WHERE ajuizada)::BIGINT AS ajuizadas,
+       count(*) FILTER (WHERE bloqueante)::BIGINT AS bloqueantes
+FROM once GROUP BY 1, 2"""

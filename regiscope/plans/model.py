@@ -89,6 +89,6 @@ def real_profit_model(spark: SparkSession, base_dir: str, out_dir: str | None =
     t = inputs.tables(spark, base_dir)
     scored, model = scored_ids(t.establishments, t.revenue_reports)
     root = out_dir or new_output_dir(spark, "real_profit_model")
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     write_parquet(scored, f"{root}/scores")
     return spark.read.parquet(f"{root}/scores")

@@ -19,7 +19,7 @@ from regiscope.operators.enrichment import enrich, enrichment_facts
 from regiscope.operators.updates import ORDER_COLUMNS, UPDATE_COLUMNS
 from regiscope.plans import inputs
 from regiscope.plans import sql_parts as Q
-from regiscope.sources import new_output_dir, write_parquet
+from regiscope.sources import current_version, new_output_dir, publish_version
 from regiscope.streaming.feed import feed_stream, read_log, write_batch
 
 OUTPUT_COLUMNS = ("cnpj", "changed_at", "update_id", "situacao", "regime_tributario", "pd_nivel",
@@ -72,13 +72,16 @@ def current_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_static(spark: SparkSession, base_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Clean rules and per-id facts of the static inputs, written once under ``root``."""
+    """Clean rules and per-id facts of the static inputs, written once under ``root``.
+
+    A restart on the same ``root`` reuses what an earlier run completed.
+    """
     t = inputs.tables(spark, base_dir)
-    facts_path = f"{root}/static/facts"
-    rules_path = f"{root}/static/rules"
-    write_parquet(enrichment_facts(inputs.id_lists(t), t.debt_records), facts_path, mode="overwrite")
-    write_parquet(inputs.clean_rules(t), rules_path, mode="overwrite")
-    return spark.read.parquet(rules_path), spark.read.parquet(facts_path)
+    facts_root, rules_root = f"{root}/static/facts", f"{root}/static/rules"
+    facts = current_version(spark, facts_root) or publish_version(
+        enrichment_facts(inputs.id_lists(t), t.debt_records), facts_root)
+    rules = current_version(spark, rules_root) or publish_version(inputs.clean_rules(t), rules_root)
+    return spark.read.parquet(rules), spark.read.parquet(facts)
 
 
 def stream_enrich_updates(spark: SparkSession, base_dir: str, out_root: str | None = None,

@@ -1,10 +1,11 @@
 """The registry change feed as a streaming source, and the upsert log used as sink.
 
 The feed is a folder of Parquet files read in arrival order; ``pattern`` picks
-the feed's files among others in the folder. Each micro-batch's output is
-written to ``<root>/log/batch=<id>`` with overwrite, so a batch replayed after
-a restart replaces its own earlier attempt instead of adding rows twice; the
-streaming checkpoint records which batches are done.
+the feed's files among others in the folder. Each attempt at a micro-batch
+writes a new version folder under ``<root>/log/batch=<id>``; a reader takes the
+newest complete attempt of each batch, so a batch replayed after a restart
+counts once and nothing is ever deleted. The streaming checkpoint records which
+batches are done.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiscope.sources.sinks import current_version, publish_version
+
 
 def feed_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
@@ -22,19 +25,33 @@ def feed_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parq
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into the log, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root}/log/batch={batch_id}")
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one attempt at a micro-batch's rows into the log."""
+    return publish_version(df, f"{root}/log/batch={batch_id}")
 
 
-def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All rows of the log, with their ``_batch`` number (empty when nothing was written)."""
-    path = f"{root}/log"
+def _batch_folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = jvm.org.apache.hadoop.fs.Path(f"{root}/log")
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("bigint"))
-    rows = spark.read.option("basePath", path).parquet(path)
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch="):
+            version = current_version(spark, f"{root}/log/{name}")
+            if version is not None:
+                out.append((int(name.split("=", 1)[1]), version))
+    return sorted(out)
+
+
+def read_log(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All rows of the log, with their ``_batch`` number (empty when nothing was written)."""
+    folders = _batch_folders(spark, root)
     names = [f.strip().split(" ")[0] for f in schema.split(",")] if isinstance(schema, str) else schema.names
-    return rows.select(*names, F.col("batch").cast("bigint").alias("_batch"))
+    if not folders:
+        return spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("bigint"))
+    rows = spark.read.schema(schema).parquet(*[path for _, path in folders])
+    batch = F.regexp_extract(F.input_file_name(), "/batch=([0-9]+)/", 1).cast("bigint")
+    return rows.select(*names, batch.alias("_batch"))
