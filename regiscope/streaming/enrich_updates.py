@@ -1,12 +1,13 @@
 """Streaming enrichment of the registry change feed.
 
-The feed is reduced per id by a streaming aggregation whose state holds each
-id's winning update (greatest changed_at, received_at, update_id), so a late
-row replaces the state only when it is newer and a redelivered update changes
-nothing. Every micro-batch emits the ids it touched (update mode); those are
+Each micro-batch of the feed is reduced to its winning update per id (greatest
+changed_at, received_at, update_id; a redelivered update changes nothing),
 enriched against the static rules, lists and debt (reduced once to per-id facts
-before the stream starts) and written to the upsert log. The current table is
-the newest state per id over the log.
+before the stream starts) and written to the upsert log. The current table keeps,
+per id, the logged state with the greatest (changed_at, received_at, update_id),
+so a late row replaces an id's state only when it is newer, whatever the arrival
+order and batch sizes. The reduction runs on each batch as a static DataFrame,
+so it needs no state store and adapts its partitions to the batch size.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ _STATE_SCHEMA = (
 )
 
 
-def winners_stream(feed: DataFrame) -> DataFrame:
-    """Streaming per-id winner of the feed (state: one row per id)."""
+def batch_winners(updates: DataFrame) -> DataFrame:
+    """Per-id winner of a batch of updates, keyed by the digits-only id."""
     latest = F.max(F.struct(*ORDER_COLUMNS, *UPDATE_COLUMNS))
-    return feed.groupBy(id_key("cnpj").alias("cnpj")).agg(latest.alias("w")).select("cnpj", "w.*")
+    return updates.groupBy(id_key("cnpj").alias("cnpj")).agg(latest.alias("w")).select("cnpj", "w.*")
 
 
 def enrich_winners(winners: DataFrame, clean_rules: DataFrame, facts: DataFrame) -> DataFrame:
@@ -52,10 +53,10 @@ def start(spark: SparkSession, feed_folder: str, feed_schema, root: str, clean_r
     feed = feed_stream(spark, feed_folder, feed_schema, pattern, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(enrich_winners(batch, clean_rules, facts), root, batch_id)
+        write_batch(enrich_winners(batch_winners(batch), clean_rules, facts), root, batch_id)
 
     return (
-        winners_stream(feed).writeStream.outputMode("update")
+        feed.writeStream.outputMode("append")
         .option("checkpointLocation", f"{root}/_checkpoint")
         .foreachBatch(upsert)
         .trigger(availableNow=True)
