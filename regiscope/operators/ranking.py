@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiscope.sources.workspace import shared_dir
 
 _LOCAL_BITS = 33
 
@@ -50,6 +51,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos",
     tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)) \
                    .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    shared_dir(df.sparkSession)
     frozen = tagged.checkpoint(eager=True)
     counts = frozen.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -156,3 +156,23 @@ def test_enrich_plan_has_no_python_or_cartesian(spark, sf001):
     plan = inputs.enriched(inputs.tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    """One id repeated across a third of the rows keeps every row and its flags."""
+    n = 30000
+    base = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("11.222.333/0001-81"))
+        .otherwise(F.format_string("%08d000199", F.col("id"))).alias("cnpj"),
+        F.lit("X").alias("razao_social"), F.lit("Ativa").alias("situacao"),
+        F.lit("6201501").alias("cnae_principal"), F.lit("Demais").alias("porte"),
+        F.lit(None).cast("decimal(18,2)").alias("capital_social"),
+        F.lit(False).alias("opcao_mei"), F.lit(False).alias("opcao_simples"))
+    ids = spark.createDataFrame([("inpi", "11222333000181")], LIST_SCHEMA)
+    debt = spark.createDataFrame([("D1", "11222333000181", "FGTS", None, Decimal("1.00"))], DEBT_SCHEMA)
+    out = enrich(base, _rules(spark), ids, debt)
+    hot = out.where(F.col("cnpj") == "11.222.333/0001-81")
+    assert out.count() == n
+    assert hot.count() == n // 3
+    assert hot.where(~F.col("flag_inova") | ~F.col("flag_pgfn") | (F.col("score_incentivo") != 90)).count() == 0
+    assert out.where(F.col("cnpj") != "11.222.333/0001-81").where(F.col("flag_inova")).count() == 0

@@ -168,3 +168,14 @@ def test_top_debtors_without_dedupe_keeps_repeated_rows(spark, odd):
     assert [r["pos"] for r in rows] == list(range(1, len(rows) + 1))
     debts = [r["divida"] for r in rows]
     assert debts == sorted(debts, reverse=True)
+
+
+def test_sector_filter_uses_division_ranges(spark, rows):
+    sectors = spark.createDataFrame([("C", "Industria", 10, 33), ("J", "Informacao", 58, 63),
+                                     ("K", "Financeiro", 64, 66)],
+                                    "secao string, nome string, divisao_inicio int, divisao_fim int")
+    assert _ids(X.filter_sector(rows, sectors, ["J"])) == ["11.222.333/0001-81", "11222333000262"]
+    assert _ids(X.filter_sector(rows, sectors, ["C", "K"])) == []
+    assert len(_ids(X.filter_sector(rows, sectors, []))) == len(ROWS)
+    q = X.ExplorerQuery(sectors=("J",), name="sul")
+    assert _ids(X.explore(rows, q, sectors)) == ["11222333000262"]
