@@ -16,12 +16,41 @@ from regiscope.functions import count_where, fold_label, id_key
 
 MONEY = "decimal(18,2)"
 
+# Debt types, as small codes so per-record values stay fixed-width in aggregations.
+TYPE_CODES = ((config.DEBT_SOCIAL_SECURITY, 1), (config.DEBT_OTHER, 2), (config.DEBT_FGTS, 3))
+
 
 def zero() -> Column:
     """0.00 as money."""
     return F.lit(0).cast(MONEY)
 
 
+def cents(c: Column) -> Column:
+    """A decimal(18,2) amount as a whole number of cents (exact)."""
+    return (c.cast(MONEY) * 100).cast("long")
+
+
+def from_cents(c: Column) -> Column:
+    """Whole cents back to decimal(18,2) (exact)."""
+    return (c.cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
+
+
+def money_sum(c: Column) -> Column:
+    """Exact sum of decimal(18,2) amounts as decimal(18,2), 0.00 on empty input.
+
+    The sum runs over whole cents in a long, a fixed-width buffer, so Spark keeps
+    hash aggregation (a decimal(28,2) buffer would force sort-based aggregation).
+    """
+    return from_cents(F.coalesce(F.sum(cents(c)), F.lit(0)))
+
+
+def type_code(c: Column) -> Column:
+    expr = None
+    for tipo, code in TYPE_CODES:
+        expr = F.when(c == tipo, F.lit(code)) if expr is None else expr.when(c == tipo, F.lit(code))
+    return expr.otherwise(F.lit(0))
+
+
 def blocking(status="situacao_inscricao") -> Column:
     """A record blocks fiscal regularity unless its folded status is 'suspenso' or
     'garantido'; a NULL status blocks."""
@@ -30,38 +59,42 @@ def blocking(status="situacao_inscricao") -> Column:
 
 
 def debt_records_once(debt: DataFrame) -> DataFrame:
-    """One row per inscription with its key, type, amount and blocking status."""
-    return (
-        debt.select(
-            id_key("cnpj").alias("key"),
-            "numero_inscricao",
-            "tipo",
-            F.col("valor").cast(MONEY).alias("valor"),
-            blocking().alias("bloqueante"),
-        )
-        .dropDuplicates(["numero_inscricao"])
+    """One row per inscription: ``key``, ``numero_inscricao``, ``tipo_codigo``,
+    ``centavos`` (the amount in cents) and ``bloqueante``.
+
+    Copies of an inscription are identical, so their maximum is the record; all
+    aggregated values are fixed-width, so the reduction is a hash aggregation
+    with a map-side partial step.
+    """
+    rows = debt.select(
+        id_key("cnpj").alias("key"),
+        "numero_inscricao",
+        type_code(F.col("tipo")).alias("tipo_codigo"),
+        cents(F.col("valor")).alias("centavos"),
+        blocking().alias("bloqueante"),
+    )
+    return rows.groupBy("key", "numero_inscricao").agg(
+        F.max("tipo_codigo").alias("tipo_codigo"),
+        F.max("centavos").alias("centavos"),
+        F.max("bloqueante").alias("bloqueante"),
     )
 
 
-def money_sum(c: Column) -> Column:
-    """Exact decimal sum as decimal(18,2), 0.00 on empty input."""
-    return F.coalesce(F.sum(c), zero()).cast(MONEY)
-
-
-def type_part(tipo: str) -> Column:
-    return F.when(F.col("tipo") == tipo, F.col("valor")).otherwise(zero())
+def cents_of_type(code: int) -> Column:
+    return F.when(F.col("tipo_codigo") == code, F.col("centavos")).otherwise(F.lit(0))
 
 
 def debt_rollup(debt: DataFrame) -> DataFrame:
     """One row per debtor key: total, the three parts, records and blocking records."""
+    codes = dict(TYPE_CODES)
     return (
         debt_records_once(debt)
         .groupBy("key")
         .agg(
-            money_sum(F.col("valor")).alias("divida"),
-            money_sum(type_part(config.DEBT_SOCIAL_SECURITY)).alias("previdenciario"),
-            money_sum(type_part(config.DEBT_OTHER)).alias("nao_previdenciario"),
-            money_sum(type_part(config.DEBT_FGTS)).alias("fgts"),
+            from_cents(F.sum("centavos")).alias("divida"),
+            from_cents(F.sum(cents_of_type(codes[config.DEBT_SOCIAL_SECURITY]))).alias("previdenciario"),
+            from_cents(F.sum(cents_of_type(codes[config.DEBT_OTHER]))).alias("nao_previdenciario"),
+            from_cents(F.sum(cents_of_type(codes[config.DEBT_FGTS]))).alias("fgts"),
             F.count("*").alias("qtd_inscricoes"),
             count_where(F.col("bloqueante")).alias("qtd_bloqueantes"),
         )
@@ -69,9 +102,13 @@ def debt_rollup(debt: DataFrame) -> DataFrame:
 
 
 def debt_by_type_and_status(debt: DataFrame) -> DataFrame:
-    """Records and amount per debt type and blocking status, over the whole register."""
-    return (
-        debt_records_once(debt)
-        .groupBy("tipo", "bloqueante")
-        .agg(F.count("*").alias("n"), money_sum(F.col("valor")).alias("valor"))
-    )
+    """Records and amount per debt type and blocking status, over the whole register.
+
+    Copies are identical, so grouping by (inscription, type, status) keeps one
+    row per inscription with its type as written.
+    """
+    once = debt.select("numero_inscricao", "tipo", blocking().alias("bloqueante"),
+                       cents(F.col("valor")).alias("centavos")) \
+        .groupBy("numero_inscricao", "tipo", "bloqueante").agg(F.max("centavos").alias("centavos"))
+    return once.groupBy("tipo", "bloqueante").agg(
+        F.count("*").alias("n"), from_cents(F.sum("centavos")).alias("valor"))

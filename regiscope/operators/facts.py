@@ -16,16 +16,23 @@ from pyspark.sql import functions as F
 
 from regiscope import config
 from regiscope.functions import count_where, id_key
-from regiscope.operators.debt import MONEY, debt_records_once, money_sum, zero
+from regiscope.operators.debt import (
+    MONEY,
+    TYPE_CODES,
+    cents,
+    debt_records_once,
+    from_cents,
+    zero,
+)
 
 _FACT_SCHEMA = (
     ("kind", "string"),
     ("fonte", "string"),
-    ("valor", MONEY),
-    ("tipo", "string"),
+    ("centavos", "long"),
+    ("tipo_codigo", "int"),
     ("bloqueante", "boolean"),
     ("ano", "int"),
-    ("receita", MONEY),
+    ("receita", "long"),
 )
 
 
@@ -60,13 +67,16 @@ def key_facts(
       key is listed by one of that entry's sources;
     * revenue reports: ``receita_usada``, the greatest non-NULL revenue of the
       latest year.
+
+    Every aggregated value is fixed-width (amounts in cents, type codes, years),
+    so Spark uses hash aggregation with a map-side partial step.
     """
     parts = []
     if debt is not None:
         if debt_detail:
             recs = debt_records_once(debt)
-            parts.append(_tagged(recs, "debt", valor=F.col("valor"), tipo=F.col("tipo"),
-                                 bloqueante=F.col("bloqueante")))
+            parts.append(_tagged(recs, "debt", centavos=F.col("centavos"),
+                                 tipo_codigo=F.col("tipo_codigo"), bloqueante=F.col("bloqueante")))
         else:
             parts.append(_tagged(debt.select(id_key("cnpj").alias("key")), "debt"))
     flags = dict(flags or {})
@@ -75,9 +85,10 @@ def key_facts(
         ids = id_lists.where(F.col("fonte").isin(wanted)).select(F.col("cnpj").alias("key"), "fonte")
         parts.append(_tagged(ids, "list", fonte=F.col("fonte")))
     if revenue is not None:
-        rev = revenue.where(F.col("receita_bruta").isNotNull()).select(
-            id_key("cnpj").alias("key"), "ano", "receita_bruta")
-        parts.append(_tagged(rev, "revenue", ano=F.col("ano"), receita=F.col("receita_bruta")))
+        rev = (revenue.where(F.col("receita_bruta").isNotNull())
+               .groupBy(id_key("cnpj").alias("key"), F.col("ano").cast("int").alias("ano"))
+               .agg(F.max(cents(F.col("receita_bruta"))).alias("receita")))
+        parts.append(_tagged(rev, "revenue", ano=F.col("ano"), receita=F.col("receita")))
     if not parts:
         raise ValueError("key_facts needs at least one input")
     unioned = parts[0]
@@ -89,14 +100,19 @@ def key_facts(
     if debt is not None:
         aggs.append(F.max(is_debt).alias("tem_divida"))
     if debt is not None and debt_detail:
-        def part(tipo):
-            return F.when(is_debt & (F.col("tipo") == tipo), F.col("valor")).otherwise(zero())
+        codes = dict(TYPE_CODES)
+
+        def part(code: int) -> Column:
+            return F.when(is_debt & (F.col("tipo_codigo") == code), F.col("centavos")).otherwise(F.lit(0))
+
+        def total(c: Column) -> Column:
+            return from_cents(F.coalesce(F.sum(c), F.lit(0)))
 
         aggs += [
-            money_sum(F.when(is_debt, F.col("valor")).otherwise(zero())).alias("divida"),
-            money_sum(part(config.DEBT_SOCIAL_SECURITY)).alias("divida_previdenciario"),
-            money_sum(part(config.DEBT_OTHER)).alias("divida_nao_previdenciario"),
-            money_sum(part(config.DEBT_FGTS)).alias("divida_fgts"),
+            total(F.when(is_debt, F.col("centavos")).otherwise(F.lit(0))).alias("divida"),
+            total(part(codes[config.DEBT_SOCIAL_SECURITY])).alias("divida_previdenciario"),
+            total(part(codes[config.DEBT_OTHER])).alias("divida_nao_previdenciario"),
+            total(part(codes[config.DEBT_FGTS])).alias("divida_fgts"),
             count_where(is_debt).alias("qtd_inscricoes"),
             count_where(is_debt & F.col("bloqueante")).alias("qtd_bloqueantes"),
         ]
@@ -104,8 +120,9 @@ def key_facts(
         listed = (F.col("kind") == "list") & F.col("fonte").isin(list(srcs)) if srcs else F.lit(False)
         aggs.append(F.max(listed).alias(name))
     if revenue is not None:
-        latest = F.max(F.when(F.col("kind") == "revenue", F.struct("ano", "receita")))
-        aggs.append(latest.getField("receita").alias("receita_usada"))
+        is_rev = F.col("kind") == "revenue"
+        latest = F.max_by(F.when(is_rev, F.col("receita")), F.when(is_rev, F.col("ano")))
+        aggs.append(from_cents(latest).alias("receita_usada"))
     return unioned.groupBy("key").agg(*aggs)
 
 

@@ -57,18 +57,22 @@ def debtors_without_registry(spark: SparkSession, base_dir: str) -> DataFrame:
 def debt_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Federal debt per inscription year and debt type, over the whole register.
 
-    Each inscription counts once: records, amount, records taken to court and
-    blocking records, to show how old the debt stock is and how much of it
-    still blocks fiscal regularity.
+    Each inscription counts once (its copies are identical, so grouping by the
+    inscription and its attributes keeps one row): records, amount, records
+    taken to court and blocking records, to show how old the debt stock is and
+    how much of it still blocks fiscal regularity.
     """
     t = inputs.tables(spark, base_dir)
-    recs = t.debt_records.dropDuplicates(["numero_inscricao"]).select(
-        F.year("data_inscricao").cast("int").alias("ano"), "tipo",
-        F.col("valor").cast(D.MONEY).alias("valor"), "ajuizada", D.blocking().alias("bloqueante"))
-    return recs.groupBy("ano", "tipo").agg(
+    recs = t.debt_records.select(
+        "numero_inscricao", F.year("data_inscricao").cast("int").alias("ano"), "tipo",
+        F.coalesce(F.col("ajuizada"), F.lit(False)).alias("ajuizada"), D.blocking().alias("bloqueante"),
+        D.cents(F.col("valor")).alias("centavos"))
+    once = recs.groupBy("numero_inscricao", "ano", "tipo", "ajuizada", "bloqueante").agg(
+        F.max("centavos").alias("centavos"))
+    return once.groupBy("ano", "tipo").agg(
         F.count("*").alias("n"),
-        D.money_sum(F.col("valor")).alias("valor"),
-        count_where(F.coalesce(F.col("ajuizada"), F.lit(False))).alias("ajuizadas"),
+        D.from_cents(F.sum("centavos")).alias("valor"),
+        count_where(F.col("ajuizada")).alias("ajuizadas"),
         count_where(F.col("bloqueante")).alias("bloqueantes"),
     )
 

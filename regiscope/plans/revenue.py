@@ -26,10 +26,13 @@ def latest_revenue(revenue: DataFrame) -> DataFrame:
         F.count_distinct("fonte").cast("int").alias("n_fontes"),
     )
     latest = per_year.groupBy("cnpj").agg(
-        F.max_by(F.struct("ano", "receita_bruta", "n_fontes"), F.col("ano")).alias("r"))
+        F.max("ano").alias("ano"),
+        F.max_by("receita_bruta", "ano").alias("receita_bruta"),
+        F.max_by("n_fontes", "ano").alias("n_fontes"),
+    )
     return latest.select(
-        "cnpj", "r.ano", F.col("r.receita_bruta").cast(MONEY).alias("receita_bruta"), "r.n_fontes",
-        F.coalesce(F.col("r.receita_bruta") > F.lit(config.REAL_PROFIT_REVENUE), F.lit(False))
+        "cnpj", "ano", F.col("receita_bruta").cast(MONEY).alias("receita_bruta"), "n_fontes",
+        F.coalesce(F.col("receita_bruta") > F.lit(config.REAL_PROFIT_REVENUE), F.lit(False))
         .alias("acima_limite"),
     )
 
