@@ -1,8 +1,12 @@
 """Broadcasting only what is proven small.
 
-A side table is broadcast only after a bounded count shows it holds at most
-``max_rows`` rows; otherwise the join is left to Spark's shuffle joins (and AQE).
-The count reads at most ``max_rows + 1`` rows of the side, never the other input.
+A side table is broadcast when the planner's size estimate already puts it under
+the session's broadcast threshold (the same test Spark applies on its own, and
+no job runs), or else after a bounded count shows it holds at most ``max_rows``
+rows. Beyond that the join is left to Spark's shuffle joins and AQE. The count
+reads at most ``max_rows + 1`` rows of the side, never the other input; it runs
+only when the estimate is large, for example a per-file header table whose
+estimate is the size of all the files' lines.
 """
 
 from __future__ import annotations
@@ -13,7 +17,28 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS = 200_000
 
 
+def _estimated_bytes(df: DataFrame) -> int | None:
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def _threshold(df: DataFrame) -> int:
+    raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760") or "-1"
+    raw = raw.strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix):
+            return int(float(raw[: -len(suffix)]) * units[suffix])
+    return int(raw)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    """``F.broadcast(df)`` when ``df`` is proven small, else ``df`` unchanged."""
+    limit = _threshold(df)
+    est = _estimated_bytes(df)
+    if est is not None and 0 <= est <= limit:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

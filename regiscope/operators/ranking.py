@@ -59,8 +59,3 @@ def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos",
     numbered = frozen.join(F.broadcast(offsets), "_part")
     numbered = numbered.withColumn(pos, (F.col("_offset") + F.col("_local") + 1).cast("int"))
     return numbered.drop("_mid", "_part", "_local", "_offset").sortWithinPartitions(pos)
-
-
-def nulls_last(c: str | Column, ascending: bool = True) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return col.asc_nulls_last() if ascending else col.desc_nulls_last()

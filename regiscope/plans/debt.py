@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from regiscope.functions import count_where, id_key
 from regiscope.operators import debt as D
-from regiscope.operators.facts import attach_facts, key_facts
 from regiscope.plans import inputs
 from regiscope.plans import sql_parts as Q
 
@@ -77,13 +76,6 @@ def debt_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def debt_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Registry rows with their debt rollup (0 where there is none)."""
-    t = inputs.tables(spark, base_dir)
-    facts = key_facts(debt=t.debt_records)
-    return attach_facts(t.establishments.withColumn("key", id_key("cnpj")), facts)
-
-
 # -- SQL stating the results (DuckDB, over the input tables as views) -------------------
 
 DEBT_ROLLUP_SQL = Q.with_ctes(Q.DEBT_CTE, """

@@ -76,13 +76,15 @@ def input_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return regra.unionByName(lista)
 
 
-def enrich_registry(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def enrich_registry(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                    beneficiaries: bool = True, innovators: bool = True) -> DataFrame:
     """Enrich every registry row and write the enriched table as Parquet.
 
     Returns the written table. The write refuses to replace its own input.
+    Without the beneficiary or innovator list, its flag is false for every row.
     """
     t = inputs.tables(spark, base_dir)
-    enriched = inputs.enriched(t)
+    enriched = inputs.enriched(t, beneficiaries=beneficiaries, innovators=innovators)
     path = out_dir or new_output_dir(spark, "enriched_registry")
     write_parquet(enriched, path)
     return spark.read.parquet(path)

@@ -10,7 +10,6 @@ The filter jobs take the explorer table as input and keep repeats.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regiscope import config
 from regiscope.functions import id_key, tax_regime

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regiscope import config
 from regiscope.operators.enrichment import enrich
 from regiscope.sources import Tables, load_activity_rules, load_id_lists
 
@@ -20,7 +21,14 @@ def id_lists(t: Tables, sources=None) -> DataFrame:
     return load_id_lists(t.list_lines, sources)
 
 
-def enriched(t: Tables, registry: DataFrame | None = None) -> DataFrame:
-    """The enriched registry as a lazy plan over the folder's tables."""
+def enriched(t: Tables, registry: DataFrame | None = None, beneficiaries: bool = True,
+             innovators: bool = True) -> DataFrame:
+    """The enriched registry as a lazy plan over the folder's tables.
+
+    ``beneficiaries=False`` or ``innovators=False`` runs without that list, whose
+    flag is then false for every row.
+    """
     reg = t.establishments if registry is None else registry
-    return enrich(reg, clean_rules(t), id_lists(t), t.debt_records)
+    return enrich(reg, clean_rules(t), id_lists(t), t.debt_records,
+                  beneficiary_sources=(config.BENEFICIARY_SOURCE,) if beneficiaries else (),
+                  innovation_sources=config.INNOVATION_SOURCES if innovators else ())

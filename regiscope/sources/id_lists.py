@@ -7,9 +7,10 @@ whose folded name contains 'cnpj'. Data lines with more fields than the header
 are dropped, shorter ones are padded with empty fields. An id is kept when its
 ASCII digits are exactly 14, without padding or a check-digit test.
 
-The header table has one row per file; Spark broadcasts it after its size check
-(planner estimate, then AQE's measured size), so the data lines are parsed where
-they lie and only the distinct ids are shuffled.
+The header table has one row per file and is broadcast once proven small
+(``bounded_broadcast``), so the data lines are parsed where they lie, a file
+holding a large share of the lines is never gathered into one task, and only
+the distinct ids are shuffled.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from regiscope.functions import (
     separator_of,
     split_fields,
 )
+from regiscope.operators.broadcast import bounded_broadcast
 
 log = logging.getLogger("regiscope.lists")
 
@@ -66,7 +68,7 @@ def parsed_lines(list_lines: DataFrame, layouts: DataFrame | None = None) -> Dat
     """
     layouts = file_layouts(list_lines) if layouts is None else layouts
     data = list_lines.where(F.col("linha") > 0).select("arquivo", "linha", "texto")
-    joined = data.join(layouts, "arquivo")
+    joined = data.join(bounded_broadcast(layouts), "arquivo")
     fields = split_fields("texto", "sep")
     with_fields = joined.select("arquivo", "fonte", "linha", "n_campos", "pos_id", "pos_nome",
                                 fields.alias("campos"))

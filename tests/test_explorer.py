@@ -7,7 +7,6 @@ import glob
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from regiscope.operators import explorer as X
 from regiscope.plans import explorer as P
