@@ -14,18 +14,16 @@ def refresh_table(spark: SparkSession, table_root: str, updates: DataFrame,
                   initial: DataFrame | None = None) -> str:
     """Apply a change feed to the versioned registry table at ``table_root``.
 
-    The newest complete version is read, merged with the feed's winners and
-    written as a new version; until that write completes, readers keep the old
-    version. With no version yet, ``initial`` is published first. Re-running after
-    a stop re-applies the same feed to the same version, which gives the same
-    table, so no update is lost or counted twice.
+    The newest complete version (or, before the first refresh, ``initial``, the
+    registry as delivered) is merged with the feed's winners and written as a
+    new version; until that write completes, readers keep the old table. A
+    re-run after a stop applies the same feed to the same base, which gives the
+    same table, so no update is lost or counted twice.
     """
     base = current_version(spark, table_root)
-    if base is None:
-        if initial is None:
-            raise FileNotFoundError(f"no registry version under {table_root}")
-        base = publish_version(initial, table_root)
-    registry = spark.read.parquet(base)
+    if base is None and initial is None:
+        raise FileNotFoundError(f"no registry version under {table_root}")
+    registry = spark.read.parquet(base) if base is not None else initial
     return publish_version(merge_feed(registry, feed_winners(updates)), table_root)
 
 
