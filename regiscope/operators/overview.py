@@ -244,3 +244,29 @@ def panel_counts(registry: DataFrame, since: int = config.FIRST_OVERVIEW_YEAR,
 def panel(counts: DataFrame, name: str) -> DataFrame:
     """The rows of one panel of :func:`panel_counts`."""
     return counts.where(F.col("panel") == name)
+
+
+def debt_concentration(registry: DataFrame, debt: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How the federal debt of registry debtors spreads over debtor deciles.
+
+    Debtors (digits-only ids of the registry with debt) are cut into ten bands by
+    approximate deciles of their debt (a quantile sketch merged map-side, one
+    row); each debtor is placed in its band by comparing with the nine bounds
+    (a one-row broadcast), and the bands are counted. Columns: ``decil`` (1 =
+    smallest debts), ``devedores``, ``divida``, ``participacao`` (share of all
+    registry debt) and ``limite_superior`` (the band's largest debt).
+    """
+    debtors = registry_debtors(registry, debt).select("key", "divida")
+    qs = [round(0.1 * i, 1) for i in range(1, 10)]
+    bounds = debtors.agg(F.percentile_approx(F.col("divida").cast("double"), qs, accuracy).alias("_b"))
+    placed = debtors.withColumn("_one", F.lit(1)).join(
+        F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one")
+    band = F.lit(1) + F.aggregate(F.col("_b"), F.lit(0),
+                                  lambda acc, b: acc + F.when(F.col("divida").cast("double") > b, 1).otherwise(0))
+    per_band = placed.groupBy(band.cast("int").alias("decil")).agg(
+        F.count("*").alias("devedores"), money_sum(F.col("divida")).alias("divida"),
+        F.max("divida").alias("limite_superior"))
+    total = debtors.agg(money_sum(F.col("divida")).alias("_total")).withColumn("_one", F.lit(1))
+    out = per_band.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    share = F.when(F.col("_total") > 0, F.col("divida").cast("double") / F.col("_total").cast("double"))
+    return out.select("decil", "devedores", "divida", share.alias("participacao"), "limite_superior")

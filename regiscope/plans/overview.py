@@ -92,6 +92,12 @@ def top_debtors(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     return O.top_debtors(t.establishments, t.debt_records, k)
 
 
+def debt_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry debtors in ten bands by the size of their federal debt, with each band's share."""
+    t = inputs.tables(spark, base_dir)
+    return O.debt_concentration(t.establishments, t.debt_records)
+
+
 def capital_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate deciles of share capital among active establishments."""
     return O.capital_quantiles(_reg(spark, base_dir))

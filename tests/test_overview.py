@@ -136,3 +136,17 @@ def test_snapshot_arrays_equal_panel_jobs(spark, sf01):
         want = [tuple(r) for r in job(spark, sf01).orderBy("pos").collect()]
         assert as_rows(doc[name]) == want, name
     assert doc["total_ativas"] == O.registry_totals(spark, sf01).first()["total_ativas"]
+
+
+def test_debt_concentration_bands_add_up(spark, sf01):
+    bands = O.debt_concentration(spark, sf01).orderBy("decil").collect()
+    totals = O.debt_totals(spark, sf01).first()
+    assert [r["decil"] for r in bands] == sorted({r["decil"] for r in bands})
+    assert all(1 <= r["decil"] <= 10 for r in bands)
+    assert sum(r["devedores"] for r in bands) == totals["cnpjs_com_divida"]
+    assert sum(r["divida"] for r in bands) == totals["total"]
+    assert abs(sum(r["participacao"] for r in bands) - 1.0) < 1e-9
+    limits = [r["limite_superior"] for r in bands]
+    assert limits == sorted(limits)
+    sizes = [r["devedores"] for r in bands]
+    assert max(sizes) - min(sizes) <= 0.02 * sum(sizes) + 2
