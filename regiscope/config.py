@@ -13,6 +13,8 @@ from decimal import Decimal
 
 # Registration status labels, as the registry writes them.
 ACTIVE = "Ativa"
+# Status of an establishment that has been closed; its status date is the closing date.
+CLOSED = "Baixada"
 STATUSES = ("Ativa", "Baixada", "Inapta", "Suspensa", "Nula")
 
 # Inferred tax regimes.

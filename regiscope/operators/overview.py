@@ -107,6 +107,33 @@ def opening_survival(registry: DataFrame, since: int = config.FIRST_OVERVIEW_YEA
     return agg.withColumn("taxa_ativas", (F.col("ativas") / F.col("abertas")).cast("double"))
 
 
+def growth_by_month(registry: DataFrame, since: int = config.FIRST_OVERVIEW_YEAR,
+                    until: int = config.SNAPSHOT_DATE.year) -> DataFrame:
+    """Openings and closures per (municipality, month) in [since, until], and their balance.
+
+    A row opens in the month of its opening date and, when closed, closes in the
+    month of its status date. Each row yields up to two events from one scan; the
+    count per (municipality, month) is partial per task, so a city holding a large
+    share of the registry is combined map-side before the shuffle. Rows without a
+    municipality form their own group.
+    """
+    lo, hi = F.lit(_dt.date(since, 1, 1)), F.lit(_dt.date(until, 12, 31))
+
+    def event(day: Column, opened: int, closed: int) -> Column:
+        return F.when(day.between(lo, hi), F.struct(
+            F.trunc(day, "month").alias("mes"),
+            F.lit(opened).alias("o"), F.lit(closed).alias("c")))
+
+    closing_day = F.when(F.col("situacao") == config.CLOSED, F.col("data_situacao"))
+    events = registry.select(
+        F.col("municipio_nome").alias("municipio"),
+        F.explode(F.filter(F.array(event(F.col("data_abertura"), 1, 0), event(closing_day, 0, 1)),
+                           lambda e: e.isNotNull())).alias("e"))
+    counts = events.groupBy("municipio", F.col("e.mes").alias("mes")).agg(
+        F.sum("e.o").cast("bigint").alias("aberturas"), F.sum("e.c").cast("bigint").alias("baixas"))
+    return counts.withColumn("saldo", F.col("aberturas") - F.col("baixas"))
+
+
 def _exactly(labels_and_counts: list[tuple[str, Column]], label: str) -> Column:
     return F.inline(F.array(*[
         F.struct(F.lit(lab).alias(label), cnt.cast("bigint").alias("n"))

@@ -70,6 +70,11 @@ def opening_survival(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.opening_survival(_reg(spark, base_dir))
 
 
+def registry_growth_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Openings, closures and their balance per municipality and month since 1990."""
+    return O.growth_by_month(_reg(spark, base_dir))
+
+
 def capital_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active establishments in five share-capital bands."""
     return O.capital_histogram(_reg(spark, base_dir))
@@ -275,6 +280,19 @@ SELECT year(data_abertura)::INTEGER AS ano, count(*)::BIGINT AS abertas,
        (count(*) FILTER (WHERE situacao = 'Ativa'))::DOUBLE / count(*) AS taxa_ativas
 FROM establishments WHERE data_abertura IS NOT NULL AND year(data_abertura) BETWEEN 1990 AND 2026 GROUP BY 1"""
 
+REGISTRY_GROWTH_BY_MONTH_SQL = """
+WITH events AS (
+  SELECT municipio_nome AS municipio, date_trunc('month', data_abertura)::DATE AS mes, 1 AS o, 0 AS c
+  FROM establishments WHERE data_abertura BETWEEN DATE '1990-01-01' AND DATE '2026-12-31'
+  UNION ALL
+  SELECT municipio_nome, date_trunc('month', data_situacao)::DATE, 0, 1
+  FROM establishments
+  WHERE situacao = 'Baixada' AND data_situacao BETWEEN DATE '1990-01-01' AND DATE '2026-12-31'
+)
+SELECT municipio, mes, sum(o)::BIGINT AS aberturas, sum(c)::BIGINT AS baixas,
+       (sum(o) - sum(c))::BIGINT AS saldo
+FROM events GROUP BY municipio, mes"""
+
 CAPITAL_HISTOGRAM_SQL = """
 WITH bands(faixa, ord) AS (VALUES ('Ate 10 mil', 1), ('10 mil - 100 mil', 2), ('100 mil - 1 mi', 3),
                                   ('1 mi - 10 mi', 4), ('Acima de 10 mi', 5)),

@@ -150,3 +150,35 @@ def test_debt_concentration_bands_add_up(spark, sf01):
     assert limits == sorted(limits)
     sizes = [r["devedores"] for r in bands]
     assert max(sizes) - min(sizes) <= 0.02 * sum(sizes) + 2
+
+
+def test_growth_by_month_on_built_rows(spark):
+    import datetime as dt
+
+    from regiscope.operators.overview import growth_by_month
+
+    d = dt.date
+    rows = [
+        # opened and closed in the same month: one opening, one closure, balance 0
+        ("A", "Baixada", d(2020, 3, 28), d(2020, 3, 2)),
+        # still active: its status date is not a closure
+        ("A", "Ativa", d(2020, 3, 5), d(2020, 3, 9)),
+        # closed without a status date: the opening counts, the closure cannot be dated
+        ("A", "Baixada", None, d(2020, 4, 1)),
+        # opened before 1990, closed inside the range: only the closure counts
+        ("B", "Baixada", d(1995, 7, 31), d(1980, 1, 1)),
+        # no municipality: its own group
+        (None, "Inapta", d(2001, 1, 1), d(2001, 1, 31)),
+        # opened after the last year of the range: nothing counts
+        ("B", "Ativa", None, d(2027, 2, 1)),
+    ]
+    df = spark.createDataFrame(rows, "municipio_nome string, situacao string, "
+                                     "data_situacao date, data_abertura date")
+    got = {(r["municipio"], r["mes"]): (r["aberturas"], r["baixas"], r["saldo"])
+           for r in growth_by_month(df).collect()}
+    assert got == {
+        ("A", d(2020, 3, 1)): (2, 1, 1),
+        ("A", d(2020, 4, 1)): (1, 0, 1),
+        ("B", d(1995, 7, 1)): (0, 1, -1),
+        (None, d(2001, 1, 1)): (1, 0, 1),
+    }
