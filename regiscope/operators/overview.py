@@ -125,7 +125,10 @@ def growth_by_month(registry: DataFrame, since: int = config.FIRST_OVERVIEW_YEAR
             F.lit(opened).alias("o"), F.lit(closed).alias("c")))
 
     closing_day = F.when(F.col("situacao") == config.CLOSED, F.col("data_situacao"))
-    events = registry.select(
+    # The same ranges as a plain predicate, so the Parquet scan can skip row groups.
+    in_range = F.col("data_abertura").between(lo, hi) | (
+        (F.col("situacao") == config.CLOSED) & F.col("data_situacao").between(lo, hi))
+    events = registry.where(in_range).select(
         F.col("municipio_nome").alias("municipio"),
         F.explode(F.filter(F.array(event(F.col("data_abertura"), 1, 0), event(closing_day, 0, 1)),
                            lambda e: e.isNotNull())).alias("e"))
