@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiscope.llm.textarrays import slices, text_bytes
+from regiscope.llm.textarrays import portions, slices, text_bytes
 
 SHARD_BYTES = 24 << 20
 PART_BYTES = 16 << 20
+SENT_BYTES = 8 << 20
 FOUND = "id long, mark int, spans binary"
 
 
@@ -129,7 +130,7 @@ def repeated_ranges(docs: DataFrame, windows: Windows) -> DataFrame:
         return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "size": pa.array([size], pa.int64()), "body": pa.array([pack(table)], pa.binary())})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text", SENT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             ids, marks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "mark"))
             parts, packed = [], []

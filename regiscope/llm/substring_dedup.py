@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiscope.llm.repeats import Stretches, ranges_of, repeated_ranges, stretches, with_ranges
-from regiscope.llm.textarrays import WHITE, sliding_min, span_hashes, text_bytes, words
+from regiscope.llm.repeats import SENT_BYTES, Stretches, ranges_of, repeated_ranges, stretches, with_ranges
+from regiscope.llm.textarrays import WHITE, portions, sliding_min, span_hashes, text_bytes, words
 from regiscope.sources.tables import read_table
 
 WINDOW = 13
@@ -70,7 +70,7 @@ def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("mark"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text", SENT_BYTES):
             rows = []
             for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
                 all_words = (text.as_py() or "").translate(_TO_SPACE).split(" ")

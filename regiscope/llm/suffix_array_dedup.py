@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiscope.llm.repeats import Stretches, ranges_of, repeated_ranges, stretches, with_ranges
-from regiscope.llm.textarrays import sliding_min, text_bytes
+from regiscope.llm.repeats import SENT_BYTES, Stretches, ranges_of, repeated_ranges, stretches, with_ranges
+from regiscope.llm.textarrays import portions, sliding_min, text_bytes
 from regiscope.sources.tables import read_table
 
 MATCH = 50
@@ -61,6 +61,8 @@ class ByteWindows:
     """Windows of bytes; a match may begin or end inside a character."""
 
     def __init__(self, length: int = MATCH):
+        if length < 8:
+            raise ValueError("a match has eight bytes at least")
         self.length = length
         self.piece = min(PIECE, length)
 
@@ -117,7 +119,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("mark"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "text", SENT_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             size, removed, kept, ranges = np.diff(offsets), [], [], []
             for start, end, spans in zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column("spans").to_pylist(), strict=True):

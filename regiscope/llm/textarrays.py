@@ -40,6 +40,13 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, of about ``limit`` bytes of text each."""
+    for batch in batches:
+        for first, last in slices(text_bytes(batch.column(column))[1], limit):
+            yield batch.slice(first, last - first)
+
+
 def table_of(members: bytes) -> np.ndarray:
     """Lookup table that is true at the given byte values."""
     table = np.zeros(256, bool)
