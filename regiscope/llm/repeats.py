@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiscope.llm.textarrays import portions, slices, text_bytes
+from regiscope.sources.workspace import new_output_dir
 
 SHARD_BYTES = 24 << 20
 PART_BYTES = 16 << 20
 SENT_BYTES = 8 << 20
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FOUND = "id long, mark int, spans binary"
 
 
@@ -196,7 +198,15 @@ def repeated_ranges(docs: DataFrame, windows: Windows) -> DataFrame:
         return merged(np.append(ids[lost], ids[each]), np.append(marks[lost], marks[each]), np.append(at[lost], begin), np.append(at[lost] + whole, begin + length))
 
     sent = docs.where("id is not null and text is not null").mapInArrow(send, "shard int, size long, body binary")
-    return sent.repartitionById(shards, "shard").mapInArrow(receive, FOUND)
+    found = sent.repartitionById(shards, "shard").mapInArrow(receive, FOUND)
+    spark, path = docs.sparkSession, new_output_dir(docs.sparkSession, "repeats")
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")  # the packed strings needn't stay on disk once the ranges are written
+    try:
+        found.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.parquet(path)
 
 
 def with_ranges(docs: DataFrame, found: DataFrame) -> DataFrame:
