@@ -5,8 +5,9 @@ by k places, gives coordinate k of the signature as its minimum over the set. Tw
 coordinates. Documents that agree in a band of five coordinates are candidates.
 
 Equal sets form one node. In each bucket every node is compared with the smallest one, which joins most groups in a
-number of comparisons in proportion to their size. Only nodes of a bucket that are still in different components are
-then compared with each other. So every candidate pair is either joined already or compared on its full sets.
+number of comparisons in proportion to their size. Buckets whose nodes are still in different components mostly hold
+texts that share a passage and are otherwise different. Their nodes get finer bands, which such pairs rarely share, and all
+that agree in one and lie in different components are compared. Links are always confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SHINGLE = 5
 PERCENT = 75
 #: A pair of similarity 0.75 shares no band with a chance of 0.00002.
 BANDS, ROWS = 40, 5
+#: Finer bands, each of nine of the same coordinates, for what the first links leave apart; here the chance is 0.00005.
+FINE_BANDS, FINE_ROWS = 256, 9
 
 _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 _BASE = np.uint64(0xD1342543DE82EF95)
@@ -76,6 +79,22 @@ def bands(shingles: np.ndarray) -> np.ndarray:
     return mix(total).view(np.int64)
 
 
+def fine_bands(shingles: np.ndarray) -> np.ndarray:
+    """As ``bands``, for the finer bands."""
+    chosen = np.random.default_rng(11).permuted(np.tile(np.arange(BANDS * ROWS), (FINE_BANDS, 1)), axis=1)[:, :FINE_ROWS]
+    total = np.arange(FINE_BANDS, dtype=np.uint64)
+    for column in signature(shingles)[chosen].T:
+        total = (total + column) * _BASE
+    return mix(total).view(np.int64)
+
+
+def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [fine_bands(np.frombuffer(s.as_buffer(), np.uint64)) for s in batch.column("shingles")]
+        flat, ends = pa.array(np.concatenate([np.zeros(0, np.int64), *found])), pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+        yield pa.RecordBatch.from_arrays([batch.column("n"), batch.column("size"), batch.column("part"), pa.ListArray.from_arrays(ends, flat)], ["n", "size", "part", "fine"])
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, found = [], [], []
@@ -140,10 +159,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected_components(first, f"{path}/first")
     placed = shared.join(roots, "node", "left").select("bucket", "node", "size", F.coalesce("root", "node").alias("root"))
     open_ = placed.groupBy("bucket").agg(F.min("root").alias("m"), F.max("root").alias("n")).where("m <> n").select("bucket")
-    apart = stored(placed.join(open_, "bucket"), "apart")
-    other = apart.select("bucket", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"))
-    fits = f"root < root_b AND 100 * least(size, size_b) >= {PERCENT} * greatest(size, size_b)"
-    more = stored(links(apart.join(other, "bucket").where(fits).select(F.col("node").alias("a"), "b").distinct()), "more-links")
+    apart = stored(placed.join(open_, "bucket").select("node", "size", "root", F.xxhash64("node").alias("n")).distinct(), "apart")
+    refined = apart.join(sets, "node").select("n", "size", F.xxhash64("root").alias("part"), "shingles").mapInArrow(_refine, "n long, size long, part long, fine array<long>")
+    fine = stored(refined, "fine").select("n", "size", "part", F.explode("fine").alias("fine"))
+    mixed = fine.groupBy("fine").agg(F.min("part").alias("m"), F.max("part").alias("o")).where("m <> o").select("fine")
+    left = stored(fine.join(mixed, "fine"), "mixed")
+    right = left.select("fine", F.col("n").alias("n_b"), F.col("size").alias("size_b"), F.col("part").alias("part_b"))
+    fits = f"part < part_b AND 100 * least(size, size_b) >= {PERCENT} * greatest(size, size_b)"
+    pairs = left.join(right, "fine").where(fits).select("n", "n_b").distinct()
+    named = pairs.join(apart.select("n", F.col("node").alias("a")), "n").join(apart.select(F.col("n").alias("n_b"), F.col("node").alias("b")), "n_b")
+    more = stored(links(named.select("a", "b")), "more-links")
     every = connected_components(first.unionAll(more), f"{path}/all") if more.limit(1).count() else roots
 
     known = described.join(every, "node", "left").select("id", "mark", "size", F.coalesce("root", "node").alias("root"))
