@@ -1,8 +1,8 @@
 """Splitting raw CSV lines into fields with column expressions.
 
 Downloaded lists arrive as text lines whose layout differs per file. A field
-boundary is a separator outside double quotes, that is, a separator followed by
-an even number of quotes up to the end of the line. A quoted field loses its
+boundary is a separator outside double quotes, read from left to right; a quote
+that is never closed reaches to the end of the line. A quoted field loses its
 enclosing quotes and a doubled quote inside it becomes one quote.
 """
 
@@ -16,8 +16,9 @@ from regiscope.functions.util import as_col
 BOM = "\ufeff"
 
 
-def _outside_quotes(sep: str) -> str:
-    return sep + '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+def _field(sep: str) -> str:
+    """A separator and the field after it; the possessive groups never go back, so long lines take linear time."""
+    return f'{sep}((?:[^{sep}"]++|"[^"]*+(?:"|$))*+)'
 
 
 def unquote(field: Column) -> Column:
@@ -31,10 +32,9 @@ def split_fields(line, sep) -> Column:
     """Split a line into unquoted fields; ``sep`` is a column holding ';' or ','."""
     text = as_col(line)
     separator = as_col(sep)
-    parts = (
-        F.when(separator == ";", F.split(text, _outside_quotes(";"), -1))
-        .otherwise(F.split(text, _outside_quotes(","), -1))
-    )
+    marked = F.concat(separator, text)
+    parts = F.when(separator == ";", F.regexp_extract_all(marked, F.lit(_field(";")), F.lit(1))).otherwise(
+        F.regexp_extract_all(marked, F.lit(_field(",")), F.lit(1)))
     return F.transform(parts, unquote)
 
 

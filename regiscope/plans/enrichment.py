@@ -217,15 +217,6 @@ SELECT cnae_principal, {Q.tier('cnae_principal')} AS pd_nivel, count(*)::BIGINT
 FROM establishments WHERE cnae_principal IS NOT NULL AND cnae_principal <> ''
 GROUP BY cnae_principal""")
 
-ENRICHED_COLUMNS = (
-    "cnpj, razao_social, nome_fantasia, matriz_filial, situacao, data_situacao, data_abertura, "
-    "cnae_principal, natureza, porte, capital_social, opcao_simples, opcao_mei, municipio_nome, cep, "
-    "logradouro, telefone, email, qtd_socios, regime_tributario, flag_pgfn, pd_nivel, "
-    "flag_beneficiaria, flag_inova, score_incentivo"
-)
-
-ENRICH_REGISTRY_SQL = Q.with_ctes(Q.ENRICHED_CTE, f"SELECT {ENRICHED_COLUMNS} FROM enriched")
-
 ENRICHMENT_SUMMARY_SQL = Q.with_ctes(Q.ENRICHED_CTE, f"""
 SELECT count(*)::BIGINT AS total,
        count(*) FILTER (WHERE pd_nivel IS NOT NULL)::BIGINT AS com_pd,
@@ -233,34 +224,9 @@ SELECT count(*)::BIGINT AS total,
        count(*) FILTER (WHERE {Q.POTENTIAL})::BIGINT AS potenciais
 FROM enriched""")
 
-POTENTIAL_FILTER_SQL = Q.with_ctes(Q.ENRICHED_CTE, f"""
-SELECT cnpj, razao_social, municipio_nome, pd_nivel, flag_inova, score_incentivo
-FROM enriched WHERE {Q.POTENTIAL}""")
-
 RD_TIER_FILTER_SQL = Q.with_ctes(Q.ENRICHED_CTE, """
 SELECT cnpj, cnae_principal, pd_nivel FROM enriched WHERE pd_nivel IN ('Alta')""")
 
-_PROSPECTS = Q.ENRICHED_CTE + f""",
-prospect_rows AS (
-  SELECT {Q.key()} AS cnpj, flag_inova, score_incentivo, razao_social, municipio_nome,
-         row_number() OVER (PARTITION BY {Q.key()} ORDER BY flag_inova DESC, score_incentivo DESC NULLS LAST,
-                            razao_social DESC NULLS LAST, municipio_nome DESC NULLS LAST) AS rn
-  FROM enriched WHERE {Q.POTENTIAL}
-),
-prospects AS (
-  SELECT row_number() OVER (ORDER BY flag_inova DESC, score_incentivo DESC NULLS LAST, cnpj)::INTEGER AS pos,
-         cnpj, flag_inova, score_incentivo, razao_social, municipio_nome
-  FROM prospect_rows WHERE rn = 1
-)"""
-
-PRIORITIZE_PROSPECTS_SQL = Q.with_ctes(_PROSPECTS, "SELECT * FROM prospects WHERE pos <= 100")
-
-EXPORT_PROSPECTS_SQL = Q.with_ctes(_PROSPECTS, "SELECT * FROM prospects")
-
-SCORE_DISTRIBUTION_SQL = Q.with_ctes(Q.ENRICHED_CTE, """
-SELECT score_incentivo, count(*)::BIGINT AS n, count(*) FILTER (WHERE situacao = 'Ativa')::BIGINT AS n_ativas
-FROM enriched WHERE score_incentivo IS NOT NULL GROUP BY score_incentivo""")
-
 MUNICIPALITY_PROFILE_SQL = Q.with_ctes(Q.ENRICHED_CTE, f"""
 SELECT municipio_nome, count(*)::BIGINT AS total,
        count(*) FILTER (WHERE situacao = 'Ativa')::BIGINT AS ativas,
@@ -269,8 +235,3 @@ SELECT municipio_nome, count(*)::BIGINT AS total,
        count(*) FILTER (WHERE flag_beneficiaria)::BIGINT AS beneficiarias,
        count(*) FILTER (WHERE flag_pgfn)::BIGINT AS devedores
 FROM enriched GROUP BY municipio_nome""")
-
-POTENTIAL_BY_ACTIVITY_SQL = Q.with_ctes(Q.ENRICHED_CTE, f"""
-SELECT substr(cnae_principal, 1, 2) AS divisao, pd_nivel, count(*)::BIGINT AS n,
-       count(*) FILTER (WHERE flag_inova)::BIGINT AS n_inova, avg(score_incentivo)::DOUBLE AS score_medio
-FROM enriched WHERE {Q.POTENTIAL} GROUP BY ALL""")

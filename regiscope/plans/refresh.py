@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regiscope.operators.updates import feed_winners, merge_feed, status_transitions as _transitions
+from regiscope.operators.updates import ORDER_COLUMNS, feed_winners, merge_feed, status_transitions as _transitions
 from regiscope.plans import inputs
 from regiscope.plans import sql_parts as Q
 from regiscope.sources import current_version, new_output_dir, publish_version
+from regiscope.sources.sinks import new_version, write_parquet
 
 
 def refresh_table(spark: SparkSession, table_root: str, updates: DataFrame,
@@ -16,15 +18,31 @@ def refresh_table(spark: SparkSession, table_root: str, updates: DataFrame,
 
     The newest complete version (or, before the first refresh, ``initial``, the
     registry as delivered) is merged with the feed's winners and written as a
-    new version; until that write completes, readers keep the old table. A
-    re-run after a stop applies the same feed to the same base, which gives the
-    same table, so no update is lost or counted twice.
+    new version; until that write completes, readers keep the old table. Beside each
+    version lies the time of every id's last change, so a later delivery with older
+    updates changes nothing. A re-run after a stop gives the same table.
     """
     base = current_version(spark, table_root)
     if base is None and initial is None:
         raise FileNotFoundError(f"no registry version under {table_root}")
-    registry = spark.read.parquet(base) if base is not None else initial
-    return publish_version(merge_feed(registry, feed_winners(updates)), table_root)
+    winners = feed_winners(updates)
+    applied = winners.select("key", F.struct(*ORDER_COLUMNS).alias("last"))
+    if base is None:
+        registry, newer = initial, winners
+    else:
+        registry, known = spark.read.parquet(base), spark.read.parquet(_applied(base))
+        before = known.withColumnRenamed("last", "before")
+        newer = winners.join(before, "key", "left").where(F.col("before").isNull() | (F.struct(*ORDER_COLUMNS) > F.col("before"))).drop("before")
+        applied = known.unionByName(applied).groupBy("key").agg(F.max("last").alias("last"))
+    path = new_version(table_root)
+    write_parquet(applied, _applied(path))
+    return publish_version(merge_feed(registry, newer), table_root, path)
+
+
+def _applied(version: str) -> str:
+    """Folder with the last applied change of each id, for one version of the registry."""
+    root, _, name = version.rpartition("/")
+    return f"{root}/_applied/{name}"
 
 
 def refresh_registry(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:

@@ -208,17 +208,3 @@ UNION ALL SELECT 3, 'provavel_lucro_real', c3::BIGINT FROM counts
 UNION ALL SELECT 4, 'com_pd', c4::BIGINT FROM counts
 UNION ALL SELECT 5, 'regulares', c5::BIGINT FROM counts
 UNION ALL SELECT 6, 'nao_beneficiarias', c6::BIGINT FROM counts""")
-
-GROUP_ROLLUP_SQL = Q.with_ctes(Q.ENRICHED_CTE + "," + Q.DEBT_CTE + f""",
-per_id AS (
-  SELECT {Q.key()} AS key, bool_or(situacao = 'Ativa') AS ativo, bool_or(flag_beneficiaria) AS beneficiaria,
-         bool_or(flag_inova) AS inova, max(score_incentivo) AS score_max
-  FROM enriched WHERE length({Q.key()}) = 14 GROUP BY 1
-)""", """
-SELECT substr(p.key, 1, 8) AS raiz, count(*)::BIGINT AS n_estabelecimentos,
-       count(*) FILTER (WHERE p.ativo)::BIGINT AS n_ativos,
-       bool_or(substr(p.key, 9, 4) = '0001') AS tem_matriz,
-       coalesce(sum(d.divida), 0)::DECIMAL(18,2) AS divida,
-       bool_or(p.beneficiaria) AS beneficiaria, bool_or(p.inova) AS inova,
-       max(p.score_max)::INTEGER AS score_max
-FROM per_id p LEFT JOIN debt_by_key d ON d.key = p.key GROUP BY 1""")

@@ -71,7 +71,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a folder written by :func:`write_csv`."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema)
+    # Any other mark than the empty string tells an empty text from NULL.
+    return (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0001").option("multiLine", "true").schema(schema)
             .csv(path))
 
 
@@ -87,7 +88,7 @@ def write_json_document(df: DataFrame, path: str, mode: str = "errorifexists") -
 _VERSION_PREFIX = "version="
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -95,7 +96,7 @@ def _fs(spark: SparkSession, path: str):
 
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """Version folders of ``root`` whose write finished, oldest first."""
-    p, fs = _fs(spark, root)
+    p, fs = file_system(spark, root)
     if not fs.exists(p):
         return []
     out = []
@@ -113,14 +114,19 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def publish_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and return its folder.
+def new_version(root: str) -> str:
+    """A folder for the next version of the table at ``root``."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_version(df: DataFrame, root: str, path: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root``, in ``path`` if given, and return its folder.
 
     The version name sorts by time; a version counts only once Spark has written
     its ``_SUCCESS`` marker, so readers never see a half-written table.
     """
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{root.rstrip('/')}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    path = path or new_version(root)
     write_parquet(df, path)
     return path
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regiscope.plans import inputs
 from regiscope.sources import new_output_dir
-from regiscope.streaming.feed import feed_stream, read_log, write_batch
+from regiscope.streaming.feed import feed_files, feed_stream, read_log, write_batch
 
 MAX_LAG = "31 days"
 WATERMARK = "32 days"
@@ -56,8 +56,9 @@ def daily_status_changes(spark: SparkSession, base_dir: str, out_root: str | Non
                          files_per_batch: int | None = None) -> DataFrame:
     """Status changes per UTC day and new status over the whole change feed."""
     root = out_root or new_output_dir(spark, "daily_status_changes")
-    schema = inputs.tables(spark, base_dir).registry_updates.schema
-    query = start(spark, base_dir, schema, root, pattern="registry_updates.parquet",
+    feed = inputs.tables(spark, base_dir)
+    folder, pattern = feed_files(spark, feed.path("registry_updates"))
+    query = start(spark, folder, feed.registry_updates.schema, root, pattern=pattern,
                   files_per_batch=files_per_batch)
     query.awaitTermination()
     return current_counts(spark, root)

@@ -19,9 +19,8 @@ from regiscope.functions import id_key
 from regiscope.operators.enrichment import enrich, enrichment_facts
 from regiscope.operators.updates import ORDER_COLUMNS, UPDATE_COLUMNS
 from regiscope.plans import inputs
-from regiscope.plans import sql_parts as Q
 from regiscope.sources import current_version, new_output_dir, publish_version
-from regiscope.streaming.feed import feed_stream, read_log, write_batch
+from regiscope.streaming.feed import feed_files, feed_stream, read_log, write_batch
 
 OUTPUT_COLUMNS = ("cnpj", "changed_at", "update_id", "situacao", "regime_tributario", "pd_nivel",
                   "flag_beneficiaria", "flag_inova", "flag_pgfn", "score_incentivo")
@@ -90,37 +89,9 @@ def stream_enrich_updates(spark: SparkSession, base_dir: str, out_root: str | No
     """Enrich the change feed of ``base_dir`` as a stream and return the latest state per id."""
     root = out_root or new_output_dir(spark, "stream_enrich_updates")
     rules, facts = prepare_static(spark, base_dir, root)
-    schema = inputs.tables(spark, base_dir).registry_updates.schema
-    query = start(spark, base_dir, schema, root, rules, facts, pattern="registry_updates.parquet",
+    feed = inputs.tables(spark, base_dir)
+    folder, pattern = feed_files(spark, feed.path("registry_updates"))
+    query = start(spark, folder, feed.registry_updates.schema, root, rules, facts, pattern=pattern,
                   files_per_batch=files_per_batch)
     query.awaitTermination()
     return current_state(spark, root)
-
-
-# -- SQL stating the final result (DuckDB, the feed as a table) ----------------------------
-
-STREAM_ENRICH_UPDATES_SQL = Q.with_ctes(Q.RULES_CTE + "," + Q.LISTS_CTE + f""",
-debt_keys AS (SELECT DISTINCT {Q.key()} AS key FROM debt_records),
-winners AS (
-  SELECT * FROM (
-    SELECT {Q.key()} AS k, *, row_number() OVER (PARTITION BY {Q.key()}
-                                 ORDER BY changed_at DESC, received_at DESC, update_id DESC) AS rn
-    FROM registry_updates) WHERE rn = 1
-),
-flagged AS (
-  SELECT k AS cnpj, changed_at, update_id, situacao, porte, capital_social,
-         {Q.REGIME} AS regime_tributario, {Q.tier('cnae_principal')} AS pd_nivel,
-         k IN (SELECT cnpj FROM list_ids WHERE fonte = 'mcti') AS flag_beneficiaria,
-         k IN (SELECT cnpj FROM list_ids WHERE fonte IN {Q.INNOVATION_IN}) AS flag_inova,
-         k IN (SELECT key FROM debt_keys) AS flag_pgfn
-  FROM winners
-)""", """
-SELECT cnpj, changed_at, update_id, situacao, regime_tributario, pd_nivel, flag_beneficiaria, flag_inova,
-       flag_pgfn,
-       CAST(CASE WHEN flag_beneficiaria THEN NULL ELSE greatest(0,
-         (CASE WHEN regime_tributario = 'Normal (Presumido/Real)' THEN 40 ELSE 0 END)
-         + (CASE WHEN pd_nivel = 'Alta' THEN 25 WHEN pd_nivel = 'Media' THEN 15 ELSE 0 END)
-         + (CASE WHEN flag_inova THEN 20 ELSE 0 END)
-         + (CASE WHEN porte = 'Demais' OR capital_social >= 1000000 THEN 15 ELSE 0 END)
-         - (CASE WHEN flag_pgfn THEN 10 ELSE 0 END)) END AS INTEGER) AS score_incentivo
-FROM flagged""")

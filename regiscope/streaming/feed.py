@@ -13,7 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiscope.sources.sinks import current_version, publish_version
+from regiscope.sources.sinks import current_version, file_system, publish_version
+
+
+def feed_files(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file pattern to stream a table from, be it a folder of part files or a single file."""
+    place, fs = file_system(spark, path)
+    if fs.getFileStatus(place).isDirectory():
+        return path, "*.parquet"
+    folder, _, name = path.rpartition("/")
+    return folder, name
 
 
 def feed_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",

@@ -76,3 +76,17 @@ def test_read_list_files_numbers_lines(spark, scratch_dir):
     got = sorted((r["linha"], r["texto"]) for r in lines.collect())
     assert got[0] == (0, "\ufeffCNPJ;nome") and len(got) == 3
     assert _ids(load_id_lists(lines)) == [("mcti", "11222333000181"), ("mcti", "22333444000190")]
+
+
+def test_unclosed_and_many_quotes(spark):
+    from pyspark.sql import functions as F
+
+    from regiscope.functions.csv_fields import split_fields
+
+    long_field = '"' + '""' * 100_000 + '"'
+    # made-up lines, the first with a quote that is never closed
+    rows = [('12345678000190;BAR "3 IRMAOS;2020',), (f"1;{long_field};2",), (";a;",), ("",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(split_fields("t", F.lit(";"))).collect()]
+    assert got[0] == ["12345678000190", 'BAR "3 IRMAOS;2020']
+    assert got[1] == ["1", '"' * 100_000, "2"]
+    assert got[2] == ["", "a", ""] and got[3] == [""]

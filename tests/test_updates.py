@@ -115,9 +115,9 @@ def test_streaming_enrichment_equals_batch(spark, sf01, scratch_dir):
                               files_per_batch=1)
     q2.awaitTermination()
     got = enrich_updates.current_state(spark, root)
-    con = C.duck(sf01)
-    want = C.rows_of_sql(con, enrich_updates.STREAM_ENRICH_UPDATES_SQL, got.columns)
-    assert C.rows_of_spark(got) == want
+    feed = spark.read.parquet(f"{sf01}/registry_updates.parquet")
+    want = enrich_updates.enrich_winners(enrich_updates.batch_winners(feed), rules, facts)
+    assert C.rows_of_spark(got) == C.rows_of_spark(want, got.columns)
 
 
 def test_daily_counts_stream_equals_batch(spark, sf01, scratch_dir):
@@ -130,3 +130,35 @@ def test_daily_counts_stream_equals_batch(spark, sf01, scratch_dir):
     con = C.duck(sf01)
     want = C.rows_of_sql(con, daily_changes.DAILY_STATUS_CHANGES_SQL, got.columns)
     assert C.rows_of_spark(got) == want
+
+
+def test_an_older_delivery_changes_nothing(spark, scratch_dir):
+    reg, _ = _frames(spark)
+    root = f"{scratch_dir}/registry"
+    newer = spark.createDataFrame([_upd(1, "33444555000102", _t(20), _t(20), "newer", "Baixada")], FEED)
+    older = spark.createDataFrame([_upd(2, "33444555000102", _t(1), _t(25), "older", "Nula"),
+                                   _upd(3, "22333444000190", _t(2), _t(2), "first change", "Ativa")], FEED)
+    refresh.refresh_table(spark, root, newer, initial=reg)
+    for feed in (older, newer, older):
+        refresh.refresh_table(spark, root, feed)
+        names = {r["cnpj"]: r["razao_social"] for r in read_current(spark, root).collect()}
+        assert names["33444555000102"] == "newer" and names["22333444000190"] == "first change"
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001, scratch_dir):
+    for name in ("establishments", "debt_records", "list_lines", "activity_rules"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    spark.read.parquet(f"{sf001}/registry_updates.parquet").repartition(3).write.parquet(f"{scratch_dir}/registry_updates.parquet")
+    for job in (daily_changes.daily_status_changes, enrich_updates.stream_enrich_updates):
+        want = C.rows_of_spark(job(spark, sf001))
+        assert want and C.rows_of_spark(job(spark, scratch_dir)) == want
+
+
+def test_a_stream_resumes_between_two_batches(spark, sf01, scratch_dir):
+    feed_dir = f"{scratch_dir}/feed"
+    schema = _split_feed_by_arrival(spark, sf01, feed_dir)
+    root = f"{scratch_dir}/daily"
+    for pattern in ("feed_00[12].parquet", "feed_*.parquet"):  # the first run ends with half of the feed
+        daily_changes.start(spark, feed_dir, schema, root, pattern=pattern, files_per_batch=1).awaitTermination()
+    got = daily_changes.current_counts(spark, root)
+    assert C.rows_of_spark(got) == C.rows_of_sql(C.duck(sf01), daily_changes.DAILY_STATUS_CHANGES_SQL, got.columns)
