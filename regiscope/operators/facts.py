@@ -142,9 +142,8 @@ def fact_count(name: str) -> Column:
 def attach_facts(df: DataFrame, facts: DataFrame, key: str = "key") -> DataFrame:
     """Left join of per-key facts to rows carrying ``key``; never multiplies rows.
 
-    The facts are the build side of a shuffled hash join: being unique per key,
-    each partition's hash table holds at most its share of the distinct keys, so
-    it cannot grow with a hot key, while the registry side streams through
-    without being sorted.
+    Spark chooses the join. A session that sets
+    ``spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold`` lets it hash the
+    facts where each partition's share is small, and sort them elsewhere.
     """
-    return df.join(facts.withColumnRenamed("key", key).hint("shuffle_hash"), key, "left")
+    return df.join(facts.withColumnRenamed("key", key), key, "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiscope import config
@@ -24,6 +24,7 @@ from regiscope.functions import (
 )
 from regiscope.operators.debt import debt_rollup, money_sum
 from regiscope.operators.ranking import top_k
+from regiscope.sources.workspace import new_output_dir
 
 
 def active(registry: DataFrame) -> DataFrame:
@@ -196,13 +197,13 @@ def top_debtors(registry: DataFrame, debt: DataFrame, k: int = 20, dedupe: bool
         return top_k(per_row, order, k).select(
             "pos", "cnpj", "razao_social", "municipio_nome", "divida", "qtd_inscricoes_uniao")
     ranked = top_k(d, [F.col("divida").desc(), F.col("cnpj").asc()], k)
-    names = (
+    named = (
         registry.select(id_key("cnpj").alias("cnpj"), "razao_social", "municipio_nome")
-        .join(F.broadcast(ranked.select("cnpj")), "cnpj", "left_semi")
-        .groupBy("cnpj")
+        .join(F.broadcast(ranked), "cnpj")
+        .groupBy("pos", "cnpj", "divida", "qtd_inscricoes_uniao")
         .agg(F.min(F.struct("razao_social", "municipio_nome")).alias("nm"))
     )
-    return ranked.join(names, "cnpj", "left").select(
+    return named.select(
         "pos", "cnpj", F.col("nm.razao_social").alias("razao_social"),
         F.col("nm.municipio_nome").alias("municipio_nome"), "divida", "qtd_inscricoes_uniao")
 
@@ -282,11 +283,14 @@ def debt_concentration(registry: DataFrame, debt: DataFrame, accuracy: int = 100
     Debtors (digits-only ids of the registry with debt) are cut into ten bands by
     approximate deciles of their debt (a quantile sketch merged map-side, one
     row); each debtor is placed in its band by comparing with the nine bounds
-    (a one-row broadcast), and the bands are counted. Columns: ``decil`` (1 =
+    (a one-row broadcast), and the bands are counted. The debtors are written once
+    and read for both steps. Columns: ``decil`` (1 =
     smallest debts), ``devedores``, ``divida``, ``participacao`` (share of all
     registry debt) and ``limite_superior`` (the band's largest debt).
     """
-    debtors = registry_debtors(registry, debt).select("key", "divida")
+    spark, path = registry.sparkSession, new_output_dir(registry.sparkSession, "debtors")
+    registry_debtors(registry, debt).select("key", "divida").write.parquet(path)
+    debtors = spark.read.parquet(path)
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     bounds = debtors.agg(F.percentile_approx(F.col("divida").cast("double"), qs, accuracy).alias("_b"))
     placed = debtors.withColumn("_one", F.lit(1)).join(
@@ -296,7 +300,6 @@ def debt_concentration(registry: DataFrame, debt: DataFrame, accuracy: int = 100
     per_band = placed.groupBy(band.cast("int").alias("decil")).agg(
         F.count("*").alias("devedores"), money_sum(F.col("divida")).alias("divida"),
         F.max("divida").alias("limite_superior"))
-    total = debtors.agg(money_sum(F.col("divida")).alias("_total")).withColumn("_one", F.lit(1))
-    out = per_band.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    out = per_band.withColumn("_total", F.sum("divida").over(Window.partitionBy()))
     share = F.when(F.col("_total") > 0, F.col("divida").cast("double") / F.col("_total").cast("double"))
     return out.select("decil", "devedores", "divida", share.alias("participacao"), "limite_superior")

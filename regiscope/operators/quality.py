@@ -17,17 +17,16 @@ def duplicate_ids(registry: DataFrame) -> DataFrame:
     """Ids carried by two or more rows: rows, distinct written forms, and whether the
     rows agree in every column other than the id (NULL equal to NULL).
 
-    Two partial aggregations (per written form, then per id) replace distinct
-    counts, so an id repeated many times is combined map-side.
+    Ids are counted on their own column first (per written form, then per id), so
+    whole rows are read and compared only for the few ids that repeat.
     """
-    others = [c for c in registry.columns if c != "cnpj"]
-    row = F.struct(*others)
-    per_form = registry.groupBy(id_key("cnpj").alias("cnpj_key"), "cnpj").agg(
-        F.count("*").alias("n"), F.min(row).alias("lo"), F.max(row).alias("hi"))
-    per_id = per_form.groupBy("cnpj_key").agg(
-        F.sum("n").alias("n_linhas"), F.count("*").alias("n_formas"),
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    return per_id.where(F.col("n_linhas") >= 2).select(
+    row = F.struct(*[c for c in registry.columns if c != "cnpj"])
+    per_form = registry.groupBy(id_key("cnpj").alias("cnpj_key"), "cnpj").agg(F.count("*").alias("n"))
+    repeated = per_form.groupBy("cnpj_key").agg(
+        F.sum("n").alias("n_linhas"), F.count("*").alias("n_formas")).where(F.col("n_linhas") >= 2)
+    per_id = registry.select(id_key("cnpj").alias("cnpj_key"), row.alias("row")).join(repeated, "cnpj_key").groupBy(
+        "cnpj_key", "n_linhas", "n_formas").agg(F.min("row").alias("lo"), F.max("row").alias("hi"))
+    return per_id.select(
         F.col("cnpj_key").alias("cnpj"),
         F.col("n_linhas").cast("bigint").alias("n_linhas"),
         F.col("n_formas").cast("bigint").alias("n_formas"),

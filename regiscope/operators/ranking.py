@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiscope.sources.workspace import shared_dir
+from regiscope.sources.workspace import new_output_dir, shared_dir
 
 _LOCAL_BITS = 33
 
@@ -37,17 +37,19 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, offset: int = 0,
     return cut.withColumn(pos, (F.row_number().over(w) + F.lit(offset)).cast("int"))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos",
-                partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> DataFrame:
     """All rows of ``df`` with their 1-based position in ``order``, rows left range
     partitioned and sorted by position.
 
-    The result is checkpointed to the session's shared checkpoint folder before
-    positions are assigned, so the local numbering and the per-partition counts
-    read the same materialized rows (and lineage stays short).
+    The rows are written once before the sort, which reads its input twice: to
+    choose the ranges, and to sort. Spark sizes the ranges by
+    ``spark.sql.shuffle.partitions``. The sorted rows are checkpointed to the
+    session's shared folder before positions are assigned, so the local numbering
+    and the per-partition counts read the same rows.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    path = new_output_dir(df.sparkSession, "unsorted")
+    df.write.parquet(path)
+    sorted_df = df.sparkSession.read.parquet(path).repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)) \
                    .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))

@@ -8,6 +8,7 @@ return the written table read back.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 from regiscope import config
 from regiscope.functions import count_where, id_key, is_active
-from regiscope.operators.enrichment import classify_activity, is_potential
+from regiscope.operators.enrichment import classify_activity, enrich, is_potential
 from regiscope.operators.ranking import number_rows, top_k
 from regiscope.plans import inputs
 from regiscope.plans import sql_parts as Q
-from regiscope.sources import new_output_dir, report_id_lists, write_csv, write_parquet
+from regiscope.sources import load_activity_rules as clean_rules
+from regiscope.sources import load_id_lists as clean_id_lists
+from regiscope.sources import new_output_dir, read_list_files, read_rules_csv, report_id_lists, write_csv, write_parquet
 
 log = logging.getLogger("regiscope.enrichment")
 
@@ -162,6 +165,43 @@ def export_prospects(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return numbered
 
 
+def closure_rate_by_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Establishments opened since 1990 and the share now closed, per activity division and R&D tier.
+
+    Shows which R&D sectors lose establishments fastest. Rows are counted per code
+    first, so the tier is looked up once per code.
+    """
+    t = inputs.tables(spark, base_dir)
+    opened = F.col("data_abertura").between(F.lit(_dt.date(config.FIRST_OVERVIEW_YEAR, 1, 1)), F.lit(_dt.date(config.SNAPSHOT_DATE.year, 12, 31)))
+    codes = t.establishments.where(opened).groupBy("cnae_principal").agg(
+        F.count("*").alias("abertas"), count_where(F.col("situacao") == config.CLOSED).alias("encerradas"))
+    division = F.when(F.col("cnae_principal") != "", F.substring("cnae_principal", 1, 2))
+    return (
+        classify_activity(codes, inputs.clean_rules(t))
+        .groupBy(division.alias("divisao"), "pd_nivel")
+        .agg(F.sum("abertas").alias("abertas"), F.sum("encerradas").alias("encerradas"))
+        .withColumn("taxa_encerradas", F.col("encerradas") / F.col("abertas"))
+    )
+
+
+def enrich_from_files(spark: SparkSession, registry: DataFrame, debt: DataFrame, rules_file: str,
+                      list_files: dict[str, list[str]], out_dir: str | None = None) -> DataFrame:
+    """Enrich the registry by rules and lists as downloaded, and write the result as Parquet.
+
+    ``list_files`` maps each source to its CSV files. A source without files is an
+    empty list, whose flag is false for every row. Files without an id column are
+    warned of; the valid ids per source and the summary of the result are logged.
+    """
+    lines = read_list_files(spark, list_files)
+    ids = clean_id_lists(lines)
+    report_id_lists(lines, ids)
+    path = out_dir or new_output_dir(spark, "enriched_registry")
+    write_parquet(enrich(registry, clean_rules(read_rules_csv(spark, rules_file)), ids, debt), path)
+    enriched = spark.read.parquet(path)
+    log.info("enriched: %s", summarize_enriched(enriched).first().asDict())
+    return enriched
+
+
 def score_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per score value among non-beneficiaries, and how many of them are active."""
     enriched = inputs.enriched(inputs.tables(spark, base_dir))

@@ -29,6 +29,7 @@ def enriched(t: Tables, registry: DataFrame | None = None, beneficiaries: bool =
     flag is then false for every row.
     """
     reg = t.establishments if registry is None else registry
-    return enrich(reg, clean_rules(t), id_lists(t), t.debt_records,
-                  beneficiary_sources=(config.BENEFICIARY_SOURCE,) if beneficiaries else (),
-                  innovation_sources=config.INNOVATION_SOURCES if innovators else ())
+    users = (config.BENEFICIARY_SOURCE,) if beneficiaries else ()
+    signals = config.INNOVATION_SOURCES if innovators else ()
+    return enrich(reg, clean_rules(t), id_lists(t, (*users, *signals)), t.debt_records,
+                  beneficiary_sources=users, innovation_sources=signals)

@@ -25,12 +25,11 @@ def quarantine_invalid_rows(spark: SparkSession, base_dir: str,
     """Validate every registry row; write the failing rows with their reasons and the
     passing rows as the clean registry. Returns one row per (row, reason).
 
-    The validated rows are checkpointed once so that both outputs read the same
-    materialized rows instead of validating twice.
+    The checks need no shuffle, so each output is written straight from the scan.
     """
     reg = inputs.tables(spark, base_dir).establishments
     root = out_dir or new_output_dir(spark, "quarantine")
-    checked = Q.with_reasons(reg, as_of).checkpoint(eager=True)
+    checked = Q.with_reasons(reg, as_of)
     quarantined = checked.where(F.size("motivos") > 0).select(
         "*", F.explode("motivos").alias("motivo")).drop("motivos")
     clean = checked.where(F.size("motivos") == 0).drop("motivos")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiscope.functions import id_key
+from regiscope.operators.enrichment import is_potential
 from regiscope.operators.updates import ORDER_COLUMNS, feed_winners, merge_feed, status_transitions as _transitions
 from regiscope.plans import inputs
 from regiscope.plans import sql_parts as Q
@@ -53,6 +55,26 @@ def refresh_registry(spark: SparkSession, base_dir: str, table_root: str | None
     return spark.read.parquet(path)
 
 
+def prospect_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids that the change feed makes potential non-users of the incentive, or stops being so.
+
+    Only ids with an update can change, so only their rows, as they were and as they
+    become, are enriched. The other columns hold the id's values after the update.
+    """
+    t = inputs.tables(spark, base_dir)
+    winners = feed_winners(t.registry_updates)
+    before = t.establishments.join(winners.select("key"), id_key("cnpj") == F.col("key"), "left_semi")
+    after = merge_feed(before, winners)
+    sides = before.withColumn("depois", F.lit(False)).unionByName(after.withColumn("depois", F.lit(True)))
+    now = F.col("depois")
+    values = F.struct("situacao", "regime_tributario", "pd_nivel", "flag_inova", "score_incentivo")
+    per_id = inputs.enriched(t, sides).groupBy(id_key("cnpj").alias("cnpj")).agg(
+        F.max(~now & is_potential()).alias("_was"), F.max(now & is_potential()).alias("_is"),
+        F.min(now).alias("novo"), F.max(F.when(now, values)).alias("v"))
+    changed = per_id.where(F.col("_was") != F.col("_is"))
+    return changed.select("cnpj", F.when(F.col("_is"), "entrou").otherwise("saiu").alias("mudanca"), "novo", "v.*")
+
+
 def status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids per (old, new) registration status between the snapshot and the feed."""
     t = inputs.tables(spark, base_dir)

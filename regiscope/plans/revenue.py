@@ -124,22 +124,23 @@ def eligibility_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company groups by 8-digit root: ids, active ids, head office, debt, list status, best score.
 
-    Rows are first reduced per id (repeats collapse), debt is joined per id, and
-    only then rolled up per root; both steps aggregate map-side, so a group
-    holding a large share of the registry never lands whole in one task.
+    Debt and list flags come with the enrichment's one join. Rows are first reduced
+    per id (repeats collapse) and then rolled up per root; both steps aggregate
+    map-side, so a group holding a large share of the registry never lands whole in one task.
     """
     t = inputs.tables(spark, base_dir)
-    enriched = inputs.enriched(t)
+    flags = {"flag_beneficiaria": [config.BENEFICIARY_SOURCE], "flag_inova": list(config.INNOVATION_SOURCES)}
+    facts = key_facts(debt=t.debt_records, id_lists=inputs.id_lists(t), flags=flags)
+    enriched = enrich(t.establishments, inputs.clean_rules(t), facts=facts, keep_facts=("divida",))
     keyed = enriched.withColumn("key", id_key("cnpj")).where(F.length("key") == 14)
     per_id = keyed.groupBy("key").agg(
         F.max(is_active()).alias("ativo"),
         F.max("flag_beneficiaria").alias("beneficiaria"),
         F.max("flag_inova").alias("inova"),
         F.max("score_incentivo").alias("score_max"),
+        F.max("divida").alias("divida"),
     )
-    facts = key_facts(debt=t.debt_records).select("key", "divida")
-    with_debt = attach_facts(per_id, facts)
-    return with_debt.groupBy(id_root(F.col("key")).alias("raiz")).agg(
+    return per_id.groupBy(id_root(F.col("key")).alias("raiz")).agg(
         F.count("*").alias("n_estabelecimentos"),
         count_where(F.col("ativo")).alias("n_ativos"),
         F.max(F.substring("key", 9, 4) == "0001").alias("tem_matriz"),

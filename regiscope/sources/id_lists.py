@@ -7,10 +7,10 @@ whose folded name contains 'cnpj'. Data lines with more fields than the header
 are dropped, shorter ones are padded with empty fields. An id is kept when its
 ASCII digits are exactly 14, without padding or a check-digit test.
 
-The header table has one row per file and is broadcast once proven small
-(``bounded_broadcast``), so the data lines are parsed where they lie, a file
-holding a large share of the lines is never gathered into one task, and only
-the distinct ids are shuffled.
+The header table has one row per file. It is written first, so that Spark knows
+its true size and broadcasts it when it is small: the data lines are then parsed
+where they lie, a file holding a large share of the lines is never gathered into
+one task, and only the distinct ids are shuffled.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from regiscope.functions import (
     separator_of,
     split_fields,
 )
-from regiscope.operators.broadcast import bounded_broadcast
+from regiscope.sources.workspace import new_output_dir
 
 log = logging.getLogger("regiscope.lists")
 
@@ -66,9 +66,12 @@ def parsed_lines(list_lines: DataFrame, layouts: DataFrame | None = None) -> Dat
     Columns: arquivo, fonte, linha, id_campo, nome_campo. Lines with more fields
     than their header are dropped; missing fields read as empty.
     """
-    layouts = file_layouts(list_lines) if layouts is None else layouts
+    if layouts is None:
+        spark, path = list_lines.sparkSession, new_output_dir(list_lines.sparkSession, "list_layouts")
+        file_layouts(list_lines).coalesce(1).write.parquet(path)
+        layouts = spark.read.parquet(path)
     data = list_lines.where(F.col("linha") > 0).select("arquivo", "linha", "texto")
-    joined = data.join(bounded_broadcast(layouts), "arquivo")
+    joined = data.join(layouts, "arquivo")
     fields = split_fields("texto", "sep")
     with_fields = joined.select("arquivo", "fonte", "linha", "n_campos", "pos_id", "pos_nome",
                                 fields.alias("campos"))
@@ -110,27 +113,23 @@ def report_id_lists(list_lines: DataFrame, ids: DataFrame) -> dict[str, int]:
 def read_list_files(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:
     """Turn downloaded CSV files into ``arquivo, fonte, linha, texto`` rows.
 
-    ``files`` maps a source to its file paths. Each file is read as whole text so
-    that line numbers, and therefore the header, are exact; files are small
-    downloads, one task each.
+    ``files`` maps a source to its file paths; a source without paths gives no rows.
+    ``linha`` is 0 for a file's first line and greater for all others. Large files are
+    read in blocks by several tasks. The lines are written once, with the order in
+    which they were read, and each file's first block tells which line is its header.
     """
-    frames = []
+    path = new_output_dir(spark, "list_files")
+    spark.createDataFrame([], "arquivo string, fonte string, inicio boolean, ordem long, texto string").write.parquet(path)
     for fonte, paths in files.items():
-        for path in paths:
-            text = spark.read.text(path, wholetext=True)
-            lines = text.select(
-                F.lit(path.rsplit("/", 1)[-1]).alias("arquivo"),
-                F.lit(fonte).alias("fonte"),
-                F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n", -1)),
-            )
-            frames.append(lines.select("arquivo", "fonte", F.col("pos").cast("int").alias("linha"),
-                                       F.col("col").alias("texto")))
-    if not frames:
-        return spark.createDataFrame([], "arquivo string, fonte string, linha int, texto string")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        if paths:
+            spark.read.option("lineSep", "\n").text(paths).select(
+                F.col("_metadata.file_path").alias("arquivo"), F.lit(fonte).alias("fonte"),
+                (F.col("_metadata.file_block_start") == 0).alias("inicio"), F.monotonically_increasing_id().alias("ordem"),
+                F.regexp_replace("value", "\r$", "").alias("texto")).write.mode("append").parquet(path)
+    lines = spark.read.parquet(path)
+    first = lines.where("inicio").groupBy("fonte", "arquivo").agg(F.min("ordem").alias("_primeira"))
+    is_header = F.col("inicio") & (F.col("ordem") == F.col("_primeira"))
+    return lines.join(first, ["fonte", "arquivo"]).select("arquivo", "fonte", F.when(is_header, 0).otherwise(1).alias("linha"), "texto")
 
 
 def empty_id_list(spark: SparkSession) -> DataFrame:

@@ -20,7 +20,7 @@ KEPT_RULES = (("alta", "divisao"), ("alta", "classe"), ("media", "divisao"))
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ';' separated rules file with a header, every column as a string."""
     return (
-        spark.read.option("header", True).option("sep", ";").option("inferSchema", False)
+        spark.read.option("header", True).option("sep", ";").option("inferSchema", False).option("escape", '"')
         .option("encoding", "UTF-8").csv(path)
     )
 

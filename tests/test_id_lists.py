@@ -74,7 +74,7 @@ def test_read_list_files_numbers_lines(spark, scratch_dir):
         fh.write("\ufeffCNPJ;nome\n11222333000181;A\n22333444000190;B\n")
     lines = read_list_files(spark, {"mcti": [path]})
     got = sorted((r["linha"], r["texto"]) for r in lines.collect())
-    assert got[0] == (0, "\ufeffCNPJ;nome") and len(got) == 3
+    assert got == [(0, "CNPJ;nome"), (1, "11222333000181;A"), (1, "22333444000190;B")]  # the byte-order mark goes
     assert _ids(load_id_lists(lines)) == [("mcti", "11222333000181"), ("mcti", "22333444000190")]
 
 

@@ -58,21 +58,3 @@ def test_json_document_is_one_file(spark, scratch_dir):
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
         assert fh.read().strip() == '{"gerado_em":"31/05/2026","por_situacao":[{"situacao":"Ativa","n":3}]}'
-
-
-def test_bounded_broadcast_checks_size(spark):
-    from regiscope.operators.broadcast import bounded_broadcast
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    plan = big.join(bounded_broadcast(small), "k")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        counted = big.join(bounded_broadcast(small, max_rows=100), "k")
-        assert "BroadcastHashJoin" in counted._jdf.queryExecution().executedPlan().toString()
-        too_big = big.join(bounded_broadcast(big.select("k"), max_rows=100), "k")
-        assert "BroadcastHashJoin" not in too_big._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
