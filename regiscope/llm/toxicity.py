@@ -95,13 +95,17 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return full
 
 
+def _usable(texts: DataFrame) -> DataFrame:
+    """Rows of (id, text) to learn from, without null and very long texts, with the ``turn`` in which they are drawn."""
+    return texts.where(F.octet_length("text") <= TRAINING_BYTES // 100).withColumn("turn", F.xxhash64("id", "text"))
+
+
 def train(labelled: DataFrame) -> np.ndarray:
     """Fit on (id, text, toxic) rows, in one task; at most ``TRAINING_DOCUMENTS`` of them and ``TRAINING_BYTES`` of text.
 
     Rows with null labels or texts teach nothing. Without both kinds of labels every text scores by the bias alone.
     """
-    chosen = labelled.where("toxic in (0, 1) and text is not null").withColumn("turn", F.xxhash64("id", "text")).where(F.octet_length("text") <= TRAINING_BYTES // 100)
-    chosen = chosen.orderBy("turn", "id").limit(TRAINING_DOCUMENTS).select("text", "toxic")
+    chosen = _usable(labelled).where("toxic in (0, 1)").orderBy("turn", "id").limit(TRAINING_DOCUMENTS).select("text", "toxic")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, size = [], 0
@@ -154,9 +158,14 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> np.ndarray:
-    """Fit on the labelled documents that aren't held out. Of labels that repeat an id, the highest counts."""
+    """Fit on the labelled documents that aren't held out. Of labels that repeat an id, the highest counts.
+
+    Only ids and hashes meet the labels in a shuffle; texts are read for the drawn rows alone, which are few enough to broadcast.
+    """
     wanted = labels.where(~held_out(id_col)).where("toxic in (0, 1)").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic"))
-    return train(docs.select(F.col(id_col).alias("id"), "text").join(wanted, "id"))
+    texts = _usable(docs.select(F.col(id_col).alias("id"), "text"))
+    drawn = texts.select("id", "turn").join(wanted, "id").orderBy("turn", "id").limit(TRAINING_DOCUMENTS).distinct()
+    return train(texts.join(F.broadcast(drawn), ["id", "turn"]).drop("turn"))
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
