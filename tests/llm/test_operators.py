@@ -84,6 +84,34 @@ def test_near_duplicates(spark):
     assert got == {5: (3, False), 3: (3, True), 9: (9, True), 4: (4, True), 8: (4, False), 7: (7, True), 6: (6, True)}
 
 
+def test_near_duplicates_of_a_group_with_hangers_on_equal_brute_force(spark):
+    rnd = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+
+    def changed(words: list[str], edits: int) -> list[str]:  # made-up copies with some words replaced
+        words = list(words)
+        for at in rnd.sample(range(len(words)), edits):
+            words[at] = f"x{rnd.randrange(10**9)}"
+        return words
+
+    texts = [base, *(changed(base, 1 + i % 3) for i in range(60)), *(changed(base, 4 + i % 5) for i in range(60))]
+    texts += [changed(text, 2) for text in texts[-20:]]
+    rnd.shuffle(texts)
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    root = list(range(len(texts)))
+    for _ in texts:
+        before = list(root)
+        for i, x in enumerate(sets):
+            for j, y in enumerate(sets[:i]):
+                if 100 * len(x & y) >= 75 * len(x | y):
+                    root[i] = root[j] = min(root[i], root[j])
+        if root == before:
+            break
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates.near_duplicates(rows).orderBy("doc_id").collect()] == root
+    assert 5 < len(set(root)) < len(root) - 50
+
+
 def test_quality_rules(spark):
     rnd = random.Random(1)
     clean = [" ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(120)) for _ in range(40)]
