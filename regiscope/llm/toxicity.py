@@ -4,6 +4,9 @@ A document is toxic if at least one of its sentences is. Each sentence gets a pr
 in it, and a document the noisy-or of its sentences: one minus the chance that none offends. Only documents
 have labels; the gradient of the noisy-or passes each label on to the sentences that explain it. The trained
 sentence scores then locate what offends.
+
+A label that no sentence explains counts as a leak: while fitting, each document has one more chance to be toxic, whatever
+its length. A sentence without a suspicious word has none, so a text isn't toxic for being long.
 """
 
 from __future__ import annotations
@@ -25,6 +28,10 @@ FEATURE_BITS = 20
 TRAINING_DOCUMENTS = 6_000
 TRAINING_BYTES = 24 << 20
 STEPS = 150
+#: Log-odds from which the words of a sentence have to lift it: one faint suspicion hardly counts.
+BIAS = -8.0
+#: Sentences below this chance count as harmless when texts are scored, so that no number of them adds up.
+FAINT = THRESHOLD / 10
 
 _SIGNS = table_of(bytes(c for c in range(128) if not chr(c).isalpha()))
 _ENDS = table_of(b".!?\n\r")
@@ -50,15 +57,15 @@ def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return total[edges[1:]] - total[edges[:-1]]
 
 
-def _safe(weights: np.ndarray, bias: float, feature: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Logarithm of the chance that each sentence doesn't offend."""
-    return -np.logaddexp(0.0, _sums(weights[feature], edges) + bias)
+def _safe(weights: np.ndarray, feature: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Logarithm of the chance that each sentence doesn't offend: 0 without suspicious words, as no weight is negative."""
+    return np.logaddexp(0.0, BIAS) - np.logaddexp(0.0, _sums(weights[feature], edges) + BIAS)
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Weight of each feature, then the bias, by gradient ascent on the likelihood of the documents' labels.
+    """Weight of each feature, by gradient ascent on the likelihood of the documents' labels.
 
-    Only words seen in three documents or more count; a penalty keeps those without effect near zero.
+    Only words seen in three documents or more count; a penalty sets those without effect to zero.
     """
     data, offsets = text_bytes(texts)
     feature, edges, _, _, of_text = (np.concatenate(x) if k == 0 else x for k, x in enumerate([[sentences(data, offsets)[0]], *sentences(data, offsets)[1:]]))
@@ -77,21 +84,18 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     word = word[kept]
     sentence = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
 
-    weights, bias = np.maximum(lift[known], 0) / 4, -6.0
-    speed, bias_speed = np.zeros(len(known)), 0.0
+    weights, speed, leak = np.maximum(lift[known], 0) / 4, np.zeros(len(known)), share / 2
     for step in range(1, STEPS + 1):
-        safe = _safe(weights, bias, word, edges)
-        clean = np.minimum(_sums(safe, of_text), -1e-9)
-        odds = np.where(toxic == 1, np.exp(clean) / -np.expm1(clean), -1.0)  # slope of a document's likelihood by -clean
-        slope = np.repeat(odds, np.diff(of_text)) * -np.expm1(safe)
-        gradient = np.bincount(word, weights=slope[sentence], minlength=len(known)) - 0.5 * np.sign(weights) - 0.02 * weights
+        safe = _safe(weights, word, edges)
+        clean = (1 - leak) * np.exp(_sums(safe, of_text))
+        odds = np.where(toxic == 1, clean / (1 - clean), -1.0)  # slope of a document's likelihood by its sentences' risk
+        slope = np.repeat(odds, np.diff(of_text)) * (1 - np.exp(safe - np.logaddexp(0.0, BIAS)))
+        gradient = np.bincount(word, weights=slope[sentence], minlength=len(known)) - 0.5 - 0.02 * weights
         speed = 0.95 * speed + 0.05 * gradient**2
-        bias_speed = 0.95 * bias_speed + 0.05 * slope.sum() ** 2
-        rate = 0.3 / (1 + step / 40)
-        weights = weights + rate * gradient / (np.sqrt(speed / (1 - 0.95**step)) + 1e-6)
-        bias += rate * slope.sum() / (np.sqrt(bias_speed / (1 - 0.95**step)) + 1e-6)
-    full = np.zeros((1 << FEATURE_BITS) + 1)
-    full[known], full[-1] = weights, bias
+        weights = np.maximum(weights + 0.3 / (1 + step / 40) * gradient / (np.sqrt(speed / (1 - 0.95**step)) + 1e-6), 0)
+        leak = (leak * (toxic / (1 - clean)).sum() + 1) / (len(toxic) + 2)  # share of documents whose label only the leak explains
+    full = np.zeros(1 << FEATURE_BITS)
+    full[known] = weights
     return full
 
 
@@ -103,7 +107,7 @@ def _usable(texts: DataFrame) -> DataFrame:
 def train(labelled: DataFrame) -> np.ndarray:
     """Fit on (id, text, toxic) rows, in one task; at most ``TRAINING_DOCUMENTS`` of them and ``TRAINING_BYTES`` of text.
 
-    Rows with null labels or texts teach nothing. Without both kinds of labels every text scores by the bias alone.
+    Rows with null labels or texts teach nothing. Without both kinds of labels every text scores 0.
     """
     chosen = _usable(labelled).where("toxic in (0, 1)").orderBy("turn", "id").limit(TRAINING_DOCUMENTS).select("text", "toxic")
 
@@ -120,7 +124,7 @@ def train(labelled: DataFrame) -> np.ndarray:
 
     found = chosen.coalesce(1).mapInArrow(run, "weights binary").first()
     if not found:
-        return np.append(np.zeros(1 << FEATURE_BITS), -6.0)
+        return np.zeros(1 << FEATURE_BITS)
     return np.frombuffer(zlib.decompress(found["weights"]), np.float32).astype(float)
 
 
@@ -134,13 +138,12 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, text_col: str = "text")
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, bias = sent.value[:-1], float(sent.value[-1])
         for batch in batches:
             data, offsets = text_bytes(batch.column(names.index(text_col)))
             for a, b in slices(offsets):
                 feature, edges, begin, end, of_text = sentences(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                safe = _safe(table, bias, feature, edges)
-                score = -np.expm1(_sums(safe, of_text))
+                safe = _safe(sent.value, feature, edges)
+                score = 1 - np.exp(_sums(np.where(-np.expm1(safe) < FAINT, 0.0, safe), of_text))
                 bad = np.flatnonzero(-np.expm1(safe) >= THRESHOLD)
                 origin = (offsets[a:b] - offsets[a])[np.searchsorted(of_text, bad, "right") - 1]
                 found = pa.StructArray.from_arrays([pa.array(begin[bad] - origin), pa.array(end[bad] - origin), pa.array(-np.expm1(safe[bad]))], fields=list(span))

@@ -137,6 +137,20 @@ def test_toxicity_finds_documents_and_sentences(spark):
     assert [tests[0][1][s.start:s.end].strip() for s in got[0].offending] == ["you vile thing"]
 
 
+def test_long_texts_of_harmless_sentences_are_not_toxic(spark):
+    rnd = random.Random(4)
+
+    def text(*more: str) -> str:  # made-up words; "vile" stands for an insult
+        return ". ".join([*(" ".join(rnd.choice("abcdefgh") * 2 + rnd.choice("abcdefgh") for _ in range(8)) for _ in range(6)), *more])
+
+    rows = [(i, text("you vile thing") if i % 8 == 0 else text(), int(i % 8 in (0, 1))) for i in range(800)]  # half of the toxic labels have no reason
+    clean = ". ".join(text() for _ in range(3000))
+    tests = spark.createDataFrame([(0, clean), (1, f"{clean}. you vile thing")], "doc_id long, text string")
+    for labelled, found in ((rows, [False, True]), (rows[:1], [False, False])):
+        weights = toxicity.train(spark.createDataFrame(labelled, "id long, text string, toxic int"))
+        assert [r.toxicity >= toxicity.THRESHOLD for r in toxicity.score_toxicity(tests, weights).orderBy("doc_id").collect()] == found
+
+
 def test_personal_data_spans_and_marks(spark):
     # made-up addresses and numbers
     text = "Ask a.b@mail.example or +1 (555) 010-9999, card 4111 1111 1111 1111, at 10.0.0.255 not 10.0.0.256. token = 'abcdefabcdefabcdef'"
