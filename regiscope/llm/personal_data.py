@@ -1,14 +1,15 @@
 """Personal data by anchor expansion.
 
-One pass of an Aho-Corasick automaton over a text finds its anchors: at-signs, plus signs, URL schemes and
-cues such as "IBAN" or "token". Local parsers then walk from each anchor to the bounds of an address or account
-and check it. They never search the rest of the text, so a long text costs a time in proportion to its length.
+One pass of an Aho-Corasick automaton over a text finds its anchors: at-signs, plus signs, URL schemes, pairs of
+digits and cues such as "IBAN" or "token". Local parsers then walk from each anchor to the bounds of an address or
+account and check it. They never search the rest of the text, so a long text costs a time in proportion to its length.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -29,7 +30,7 @@ CUES = {
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+_IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"[^\s<>\"']+")
@@ -43,6 +44,10 @@ def anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     found.add_word("@", ("email", 1))
     found.add_word("+", ("phone", 1))
+    for a, b in product("0123456789", repeat=2):
+        found.add_word(f"{a}.{b}", ("ip", 3))
+        for gap in ("", " ", "-"):
+            found.add_word(a + gap + b, ("card", 2 + len(gap)))
     for scheme in SCHEMES:
         found.add_word(scheme, ("url", len(scheme)))
     for kind, cues in CUES.items():
@@ -83,6 +88,20 @@ def find(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, in
                 start -= 1
             if start < at and (domain := _DOMAIN.match(text, at + 1)):
                 add(kind, start, domain.end())
+        elif kind == "card":  # the first pair of digits begins the number
+            match = _DIGITS.match(text, at)
+            past[kind] = match.end()
+            digits = match.group().replace(" ", "").replace("-", "")
+            if 14 <= len(digits) <= 19 and luhn(digits):
+                add(kind, at, match.end())
+        elif kind == "ip":
+            start = at
+            while start > past[kind] and "0" <= text[start - 1] <= "9":
+                start -= 1
+            if match := _IP.match(text, start):
+                past[kind] = match.end()
+                if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or "0") <= 255 for part in match.group().split(".")):
+                    add(kind, start, match.end())
         elif kind == "phone":
             if match := _PHONE.match(text, at):
                 past[kind] = match.end()
@@ -96,13 +115,6 @@ def find(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, in
             pattern = {"iban": _IBAN, "secret": _SECRET, "id_number": _ID}[kind]
             if (match := pattern.match(text, last + 1)) and (kind != "iban" or iban_valid(match.group(1))):
                 add(kind, *match.span(1))
-    for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or "0") <= 255 for part in match.group().split(".")):
-            add("ip", *match.span())
-    for match in _DIGITS.finditer(text):
-        digits = match.group().replace(" ", "").replace("-", "")
-        if 14 <= len(digits) <= 19 and luhn(digits):
-            add("card", *match.span())
     return sorted(found)
 
 

@@ -160,6 +160,23 @@ def test_personal_data_spans_and_marks(spark):
     assert rows[1].text is None and not rows[1].personal_data and not rows[2].personal_data
 
 
+def test_every_kind_of_personal_data_has_anchors_that_miss_nothing():
+    automaton, rnd, spans = personal_data.anchors(), random.Random(6), {"ip": 0, "card": 0}
+    assert {kind for kind, _ in automaton.values()} == set(personal_data.KINDS)
+    for _ in range(20_000):  # made-up numbers
+        text = "".join(rnd.choices(["1", "25", "4111", "1111 1111", "7.0.", "1.25", "-", " ", "é", "x"], [4, 3, 3, 3, 4, 4, 1, 1, 1, 1], k=24))
+        want = [("ip", *m.span()) for m in re.finditer(r"(?<![0-9])[0-9]+(?:\.[0-9]++){3}", text) if all(int(part) <= 255 for part in m.group().split("."))]
+        for m in re.finditer(r"[0-9](?:[ -]?[0-9])+", text):
+            digits = re.sub("[ -]", "", m.group())
+            if 14 <= len(digits) <= 19 and personal_data.luhn(digits):
+                want.append(("card", *m.span()))
+        got = [(personal_data.KINDS[kind], start, end) for start, kind, end in personal_data.find(text, automaton)]
+        assert sorted(got) == sorted(want)
+        for kind, *_ in want:
+            spans[kind] += 1
+    assert min(spans.values()) > 100
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * (i % 9 + 1), "abc"[min(i % 10, 2)]) for i in range(3000)] + [(None, None, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
