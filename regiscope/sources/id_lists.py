@@ -68,7 +68,7 @@ def parsed_lines(list_lines: DataFrame, layouts: DataFrame | None = None) -> Dat
     """
     if layouts is None:
         spark, path = list_lines.sparkSession, new_output_dir(list_lines.sparkSession, "list_layouts")
-        file_layouts(list_lines).coalesce(1).write.parquet(path)
+        file_layouts(list_lines).repartition(1).write.parquet(path)
         layouts = spark.read.parquet(path)
     data = list_lines.where(F.col("linha") > 0).select("arquivo", "linha", "texto")
     joined = data.join(layouts, "arquivo")

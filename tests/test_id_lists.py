@@ -90,3 +90,17 @@ def test_unclosed_and_many_quotes(spark):
     assert got[0] == ["12345678000190", 'BAR "3 IRMAOS;2020']
     assert got[1] == ["1", '"' * 100_000, "2"]
     assert got[2] == ["", "a", ""] and got[3] == [""]
+
+
+def test_header_lines_are_searched_by_several_tasks(spark):
+    rows = [(f"{i}.csv", "mcti", k, text) for i in range(4) for k, text in enumerate(["nome;cnpj", f"X;0000000100010{i}"])]
+    lines, context = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), SCHEMA), spark.sparkContext
+    context.setJobGroup("list-headers", "layouts of the lists")
+    try:
+        parsed = parsed_lines(lines)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("list-headers") for s in status.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) == 4
+    assert parsed.count() == 4
