@@ -23,11 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Of rows that repeat an id, one stays."""
-    found = near_duplicates.near_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("_id")).agg(F.min("mark").alias("_mark"))
+    """Keep the document with the smallest id of each group of near copies.
+
+    Different texts stay, even if they share an id or have none; of rows that repeat both id and text, one stays.
+    """
+    blank = F.when(F.col("component").isNull(), F.col("mark"))  # a text without words is no copy of another
+    found = near_duplicates.near_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("_id"), "component", blank).agg(F.min("mark").alias("_mark"))
     kept = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.hash("text") == F.col("_mark")))
-    first = F.row_number().over(Window.partitionBy("_id").orderBy("_mark"))
-    return kept.withColumn("_row", first).where("_row = 1 or _id is null").select(docs.columns)
+    first = F.row_number().over(Window.partitionBy("_id", "_mark", F.xxhash64("text")).orderBy("_mark"))
+    return kept.withColumn("_row", first).where("_row = 1").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

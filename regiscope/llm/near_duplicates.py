@@ -127,11 +127,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, ``mark`` (hash of the text), ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per row of ``docs``: id, ``mark`` (hash of the text), ``n_shingles``, ``component``, ``component_id`` and ``kept``.
 
     Documents are linked if 75% of their joint shingles are shared; ``component_id`` is the smallest id that links reach.
     ``kept`` marks the documents that bear it. A null or blank text has no shingles and no links. Rows without an id take part,
-    but give no component its id; alone they have none and are kept. Other columns are not read.
+    but give no component its id; alone they have none and are kept. Other columns are not read. ``component`` tells components
+    apart even if different texts share an id or have none; it is null for texts without shingles.
     """
     spark, path = docs.sparkSession, new_output_dir(docs.sparkSession, "near-duplicates")
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("mark"), F.col(text_col).alias("text"))
@@ -174,9 +175,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = described.join(every, "node", "left").select("id", "mark", "size", F.coalesce("root", "node").alias("root"))
     least = known.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
     found = known.join(least, "root", "left").withColumn("component_id", F.coalesce("least", "id"))
-    return found.select(F.col("id").alias(id_col), "mark", F.col("size").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return found.select(F.col("id").alias(id_col), "mark", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("root")).alias("component"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the one to keep."""
-    return near_duplicates(read_table(spark, base_dir, "documents")).drop("mark")
+    return near_duplicates(read_table(spark, base_dir, "documents")).drop("mark", "component")

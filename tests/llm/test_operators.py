@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from regiscope.llm import (
     byte_bpe, chat_format, mixing, near_duplicates, neighbours, personal_data, quality_rules, substring_dedup, suffix_array_dedup, toxicity)
 
@@ -84,6 +85,14 @@ def test_near_duplicates(spark):
     assert got == {5: (3, False), 3: (3, True), 9: (9, True), 4: (4, True), 8: (4, False), 7: (7, True), 6: (6, True)}
 
 
+def test_different_texts_stay_though_they_share_an_id_or_have_none(spark):
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcde")
+    rows = [(None, a), (None, b), (None, b), (None, f"{b} end"), (None, e), (1, c), (1, d), (1, d), (1, f"{d} end"), (2, e), (3, None), (3, ""), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text and r.text.removesuffix(" end")) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()]
+    assert sorted(got, key=repr) == sorted([(None, a), (None, b), (1, c), (1, d), (2, e), (3, None), (3, "")], key=repr)
+
+
 def test_near_duplicates_of_a_group_with_hangers_on_equal_brute_force(spark):
     rnd = random.Random(8)
     base = [f"w{i}" for i in range(120)]
