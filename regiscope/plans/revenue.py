@@ -3,6 +3,8 @@ the eligibility funnel and the company-group rollup."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,14 @@ from regiscope.functions import count_where, division_number, id_key, id_root, i
 from regiscope.operators.debt import MONEY, money_sum, zero
 from regiscope.operators.facts import attach_facts, fact_count, key_facts
 from regiscope.operators.enrichment import enrich
+from regiscope.operators.matching import list_names, match_by_name
+from regiscope.operators.ranking import number_rows
 from regiscope.plans import inputs
 from regiscope.plans import sql_parts as Q
 from regiscope.sources import Tables
 
+log = logging.getLogger("regiscope.revenue")
+
 
 def latest_revenue(revenue: DataFrame) -> DataFrame:
     """One row per digits-only id: latest year with a value, its greatest value and
@@ -89,14 +95,13 @@ FUNNEL_STAGES = (
 )
 
 
-def eligibility_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Survivors after each cumulative stage of the documented eligibility funnel.
+def _funnel_rows(t: Tables) -> tuple[DataFrame, list[Column]]:
+    """Every enriched registry row, and the conditions of the funnel's stages from the second on.
 
     The per-id facts the stages need (debt presence and blocking records, list
     flags, latest revenue) come from one aggregation joined to the registry once,
-    inside the enrichment; one aggregate of six cumulative counts follows.
+    inside the enrichment.
     """
-    t = inputs.tables(spark, base_dir)
     flags = {"flag_beneficiaria": [config.BENEFICIARY_SOURCE],
              "flag_inova": list(config.INNOVATION_SOURCES)}
     facts = key_facts(debt=t.debt_records, id_lists=inputs.id_lists(t), flags=flags,
@@ -110,10 +115,13 @@ def eligibility_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
                                F.col("_financeiro"))
     s4 = s3 & F.col("pd_nivel").isNotNull()
     s5 = s4 & (fact_count("qtd_bloqueantes") == 0)
-    s6 = s5 & ~F.col("flag_beneficiaria")
-    counts = rows.agg(F.count("*").alias("c1"), count_where(s2).alias("c2"), count_where(s3).alias("c3"),
-                      count_where(s4).alias("c4"), count_where(s5).alias("c5"),
-                      count_where(s6).alias("c6"))
+    return rows, [s2, s3, s4, s5, s5 & ~F.col("flag_beneficiaria")]
+
+
+def eligibility_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survivors after each cumulative stage of the documented eligibility funnel, from one aggregate of six counts."""
+    rows, stages = _funnel_rows(inputs.tables(spark, base_dir))
+    counts = rows.agg(F.count("*").alias("c1"), *(count_where(stage).alias(f"c{i}") for i, stage in enumerate(stages, 2)))
     return counts.select(F.inline(F.array(*[
         F.struct(F.lit(i).cast("int").alias("etapa"), F.lit(name).alias("nome"),
                  F.col(f"c{i}").cast("bigint").alias("n"))
@@ -121,6 +129,28 @@ def eligibility_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     ])))
 
 
+def company_prospects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies that could use the incentive and do not, best prospects first.
+
+    A company is an 8-digit root. It qualifies by a row that is active, in the normal regime, probably taxed by real profit, in an R&D
+    activity and free of blocking debt. One listed beneficiary id rules out its whole company. Companies with an innovator, matched
+    by id or legal name, come first, then those with the greatest score. The number of companies is logged.
+    """
+    t = inputs.tables(spark, base_dir)
+    rows, stages = _funnel_rows(t)
+    root = id_root(id_key("cnpj"))
+    fit = rows.where(stages[3]).select(root.alias("raiz"), id_key("cnpj").alias("id"), "razao_social", "score_incentivo").where("raiz is not null")
+    per_id = fit.groupBy("raiz", "id").agg(F.max("score_incentivo").alias("score_max"), F.min("razao_social").alias("razao_social"))
+    companies = per_id.groupBy("raiz").agg(F.min("razao_social").alias("razao_social"), F.count("*").alias("n_cnpjs"), F.max("score_max").alias("score_max"))
+    users = inputs.id_lists(t, [config.BENEFICIARY_SOURCE]).select(F.substring("cnpj", 1, 8).alias("raiz")).distinct()
+    matched = match_by_name(t.establishments.select("cnpj", "razao_social"), inputs.id_lists(t, config.INNOVATION_SOURCES), list_names(t.list_lines))
+    innovators = matched.where("tipo_match is not null").select(root.alias("raiz")).distinct().withColumn("inova", F.lit(True))
+    found = companies.join(users, "raiz", "left_anti").join(innovators, "raiz", "left").withColumn("inova", F.coalesce("inova", F.lit(False)))
+    ranked = number_rows(found, [F.col("inova").desc(), F.col("score_max").desc(), F.col("raiz").asc()])
+    log.info("companies that could use the incentive and do not: %d", ranked.count())
+    return ranked.select("pos", "raiz", "razao_social", "n_cnpjs", "inova", "score_max")
+
+
 def group_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company groups by 8-digit root: ids, active ids, head office, debt, list status, best score.
 
