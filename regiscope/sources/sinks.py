@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,17 @@ class SelfOverwriteError(ValueError):
     """Raised when a job would write over its own input."""
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-    return p
+def _short(uri: str) -> str:
+    """``file:///x`` and ``file:/x`` are one file."""
+    return re.sub("^([A-Za-z0-9+.-]+:)//(?=/)", r"\1", uri).rstrip("/")
 
 
 def check_not_own_input(df: DataFrame, path: str) -> None:
-    target = _norm(path)
-    for f in df.inputFiles():
-        src = _norm(f)
-        if src == target or src.startswith(target + "/"):
+    """Fail if ``df`` reads from ``path``; a path without scheme lies in the cluster's default file system."""
+    p, fs = file_system(df.sparkSession, path)
+    target = _short(fs.makeQualified(p).toUri().toString())
+    for f in map(_short, df.inputFiles()):
+        if f == target or f.startswith(target + "/"):
             raise SelfOverwriteError(f"refusing to write {path}: the result reads from it")
 
 
