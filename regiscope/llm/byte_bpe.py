@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,16 +135,19 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", out_col: st
 def decode(docs: DataFrame, ranks_path: str, tokens_col: str = "tokens", out_col: str = "decoded") -> DataFrame:
     """Append the bytes that the ids of ``tokens_col`` stand for as ``out_col``; null ids give no bytes."""
     tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    sent = docs.sparkSession.sparkContext.broadcast(tokens)
+    sent = docs.sparkSession.sparkContext.broadcast([tokens.get(rank) for rank in range(max(tokens, default=-1) + 1)])
     keep = [c for c in docs.columns if c != out_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = sent.value.__getitem__
+        vocabulary = pa.array(sent.value, pa.large_binary())
         for batch in batches:
             for a in range(0, len(batch), 500):
                 part = batch.slice(a, 500)
-                texts = [b"".join(map(token, ids.values.to_pylist() if ids.is_valid else ())) for ids in part.column(part.schema.get_field_index(tokens_col))]
-                yield pa.RecordBatch.from_arrays([*(part.column(part.schema.get_field_index(c)) for c in keep), pa.array(texts, pa.binary())], [*keep, out_col])
+                ids = part.column(part.schema.get_field_index(tokens_col))
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+                data, offsets = text_bytes(vocabulary.take(ids.flatten()))  # the tokens' bytes, one after the other, are the texts
+                texts = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(offsets[ends]), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*(part.column(part.schema.get_field_index(c)) for c in keep), texts.cast(pa.binary())], [*keep, out_col])
 
     return docs.mapInArrow(run, _with(docs, keep, out_col, T.BinaryType()))
 
