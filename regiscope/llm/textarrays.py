@@ -85,22 +85,43 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _grow(n: int) -> None:
+def _prepare() -> None:
+    """Fill the tables of powers, once per process; they cover ``SLICE_BYTES`` and never grow."""
     global _powers, _inverses
-    if len(_powers) < n:
-        size = max(n, 2 * len(_powers), SLICE_BYTES + 1)
+    if len(_powers) == 1:
         for name, base in (("_powers", _BASE), ("_inverses", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
+            steps = np.full(SLICE_BYTES + 1, base, np.uint64)
             steps[0] = 1
             globals()[name] = np.multiply.accumulate(steps)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each ``data[start:end]``, which depends on the bytes alone."""
-    _grow(len(data) + 1)
+def _values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes of each span as digits of a number, lowest first; ``data`` has at most ``SLICE_BYTES``."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64) * _STEP)
+    return (sums[ends] - sums[starts]) * _inverses[starts]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each ``data[start:end]``, which depends on the bytes alone; starts and ends are sorted.
+
+    Long texts are read in pieces of ``SLICE_BYTES``, and so is a longer span, so memory for sums is bounded.
+    """
+    _prepare()
+    total, a = np.zeros(len(starts), np.uint64), 0
+    while a < len(starts):
+        origin = int(starts[a])
+        b = int(np.searchsorted(ends, origin + SLICE_BYTES, "right"))
+        if b > a:
+            total[a:b] = _values(data[origin:int(ends[b - 1])], starts[a:b] - origin, ends[a:b] - origin)
+            a = b
+            continue
+        value, end = 0, int(ends[a])
+        for piece in reversed(range(origin, end, SLICE_BYTES)):
+            part = data[piece:min(piece + SLICE_BYTES, end)]
+            value = (value * int(_powers[SLICE_BYTES]) + int(_values(part, np.zeros(1, np.int64), np.array([len(part)]))[0])) & ((1 << 64) - 1)
+        total[a], a = value, a + 1
+    return mix(total + (ends - starts).astype(np.uint64) * _STEP)
 
 
 def sequence_hashes(codes: np.ndarray, length: int) -> np.ndarray:

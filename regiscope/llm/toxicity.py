@@ -30,8 +30,6 @@ TRAINING_BYTES = 24 << 20
 STEPS = 150
 #: Log-odds from which the words of a sentence have to lift it: one faint suspicion hardly counts.
 BIAS = -8.0
-#: Sentences below this chance count as harmless when texts are scored, so that no number of them adds up.
-FAINT = THRESHOLD / 10
 
 _SIGNS = table_of(bytes(c for c in range(128) if not chr(c).isalpha()))
 _ENDS = table_of(b".!?\n\r")
@@ -62,13 +60,25 @@ def _safe(weights: np.ndarray, feature: np.ndarray, edges: np.ndarray) -> np.nda
     return np.logaddexp(0.0, BIAS) - np.logaddexp(0.0, _sums(weights[feature], edges) + BIAS)
 
 
+def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, ranges of words and ranges of sentences of all texts, which are cut in portions."""
+    data, offsets = text_bytes(texts)
+    features, edges, of_text, words, found = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], 0, 0
+    for a, b in slices(offsets):
+        feature, edge, begin, _, ranges = sentences(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+        features.append(feature.astype(np.int32))
+        edges.append(edge[1:] + words)
+        of_text.append(ranges[1:] + found)
+        words, found = words + len(feature), found + len(begin)
+    return np.concatenate(features), np.concatenate(edges), np.concatenate(of_text)
+
+
 def fit(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Weight of each feature, by gradient ascent on the likelihood of the documents' labels.
 
     Only words seen in three documents or more count; a penalty sets those without effect to zero.
     """
-    data, offsets = text_bytes(texts)
-    feature, edges, _, _, of_text = (np.concatenate(x) if k == 0 else x for k, x in enumerate([[sentences(data, offsets)[0]], *sentences(data, offsets)[1:]]))
+    feature, edges, of_text = _cut(texts)
     text_of = np.repeat(np.repeat(np.arange(len(texts)), np.diff(of_text)), np.diff(edges))
     seen, places = np.unique(text_of << FEATURE_BITS | feature, return_index=True)
     documents = np.bincount(seen & ((1 << FEATURE_BITS) - 1), minlength=1 << FEATURE_BITS)
@@ -143,7 +153,7 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, text_col: str = "text")
             for a, b in slices(offsets):
                 feature, edges, begin, end, of_text = sentences(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 safe = _safe(sent.value, feature, edges)
-                score = 1 - np.exp(_sums(np.where(-np.expm1(safe) < FAINT, 0.0, safe), of_text))
+                score = -np.expm1(_sums(safe, of_text))
                 bad = np.flatnonzero(-np.expm1(safe) >= THRESHOLD)
                 origin = (offsets[a:b] - offsets[a])[np.searchsorted(of_text, bad, "right") - 1]
                 found = pa.StructArray.from_arrays([pa.array(begin[bad] - origin), pa.array(end[bad] - origin), pa.array(-np.expm1(safe[bad]))], fields=list(span))
