@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiscope.llm.components import connected_components
 from regiscope.llm.textarrays import mix, slices, span_hashes, text_bytes, words
+from regiscope.operators.components import connected_components
 from regiscope.sources.tables import read_table
 from regiscope.sources.workspace import new_output_dir
 
@@ -51,23 +51,23 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(mix(total))
 
 
-def _permute(x: np.ndarray) -> np.ndarray:
-    """A permutation of the 32-bit numbers, in place."""
+def _permute(x: np.ndarray, first: int, second: int) -> np.ndarray:
+    """A permutation of the 32-bit numbers, in place; two odd factors choose it."""
     x ^= x >> np.uint32(16)
-    x *= np.uint32(0x7FEB352D)
+    x *= np.uint32(first)
     x ^= x >> np.uint32(15)
-    x *= np.uint32(0x846CA68B)
+    x *= np.uint32(second)
     x ^= x >> np.uint32(16)
     return x
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """Circulant MinHash: the minimum, for each shift, of the shifted second permutation over the scattered set."""
-    scattered = _permute((shingles >> np.uint64(32)).astype(np.uint32))
+    scattered = _permute((shingles >> np.uint64(32)).astype(np.uint32), 0x7FEB352D, 0x846CA68B)
     shifts = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None] * np.uint32(0x9E3779B1)
     least = np.full(len(shifts), 0xFFFFFFFF, np.uint32)
     for a in range(0, len(scattered), 1024):
-        least = np.minimum(least, _permute(scattered[a:a + 1024] + shifts).min(1))
+        least = np.minimum(least, _permute(scattered[a:a + 1024] + shifts, 0x21F0AAAD, 0xD35A2D97).min(1))
     return least
 
 
