@@ -112,3 +112,26 @@ def debt_by_type_and_status(debt: DataFrame) -> DataFrame:
         .groupBy("numero_inscricao", "tipo", "bloqueante").agg(F.max("centavos").alias("centavos"))
     return once.groupBy("tipo", "bloqueante").agg(
         F.count("*").alias("n"), from_cents(F.sum("centavos")).alias("valor"))
+
+
+# Sketch size: counts are off by 0.8% on average, and by 5% practically never.
+SKETCH_BITS = 14
+
+
+def monthly_debtors(debt: DataFrame) -> DataFrame:
+    """One mergeable summary of the distinct debtors per month of inscription (``mes``, ``resumo``)."""
+    # Hashes instead of the ids themselves, as a sketch ignores an empty text.
+    rows = debt.select(F.trunc("data_inscricao", "month").alias("mes"), F.xxhash64(id_key("cnpj")).alias("devedor"))
+    return rows.groupBy("mes").agg(F.hll_sketch_agg("devedor", SKETCH_BITS).alias("resumo"))
+
+
+def debtors_in_periods(summaries: DataFrame, periods: DataFrame) -> DataFrame:
+    """``periods`` (first days of the first and last month, ``de`` and ``ate``) with the estimated number of distinct debtors.
+
+    ``summaries`` may hold several rows per month, such as one per delivery of the register: a debtor in
+    several of them counts once. Periods without debtors get 0.
+    """
+    asked = periods.select("de", "ate").distinct()
+    months = asked.withColumn("mes", F.explode(F.sequence("de", "ate", F.expr("interval 1 month"))))
+    merged = months.join(summaries, "mes").groupBy("de", "ate").agg(F.hll_sketch_estimate(F.hll_union_agg("resumo")).alias("n"))
+    return asked.join(merged, ["de", "ate"], "left").select("de", "ate", F.coalesce("n", F.lit(0)).cast("double").alias("n_devedores"))

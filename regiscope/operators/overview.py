@@ -55,6 +55,18 @@ def regime_by_size(registry: DataFrame) -> DataFrame:
     return count_by(active(registry).select(tax_regime().alias("regime"), "porte"), "regime", "porte")
 
 
+def registry_cube(registry: DataFrame) -> DataFrame:
+    """Rows by status, regime, size and city with every subtotal.
+
+    ``totalizado`` adds 8, 4, 2 and 1 for a totalled status, regime, size and city, which tells a
+    total from a stored NULL. Rows are counted by all four first, so only those counts, not the
+    rows, are repeated for the 16 groupings. An empty registry gives no row.
+    """
+    by_all = count_by(registry.select("situacao", tax_regime().alias("regime"), "porte", "municipio_nome"), "situacao", "regime", "porte", "municipio_nome")
+    cube = by_all.cube("situacao", "regime", "porte", "municipio_nome").agg(F.grouping_id().cast("int").alias("totalizado"), F.sum("n").alias("n"))
+    return cube.where("n > 0").select("totalizado", "situacao", "regime", "porte", "municipio_nome", "n")
+
+
 def _ranked(counts: DataFrame, key: str, k: int) -> DataFrame:
     return top_k(counts, [F.col("n").desc(), F.col(key).asc()], k)
 

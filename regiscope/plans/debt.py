@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiscope import config
 from regiscope.functions import count_where, id_key
 from regiscope.operators import debt as D
 from regiscope.plans import inputs
 from regiscope.plans import sql_parts as Q
+from regiscope.sources import new_output_dir, write_parquet
 
 
 def debt_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,6 +80,20 @@ def debt_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def debtors_any_period(spark: SparkSession, base_dir: str, periods: DataFrame | None = None) -> DataFrame:
+    """Distinct debtors that entered the register in each period of whole months, estimated from stored monthly summaries.
+
+    ``periods`` has the first day of each period's first and last month (``de``, ``ate``); without it, they are all
+    spans of twelve months up to the date of the snapshot, the first being the year 1995.
+    """
+    path = new_output_dir(spark, "monthly_debtors")
+    write_parquet(D.monthly_debtors(inputs.tables(spark, base_dir).debt_records), path)
+    if periods is None:
+        ends = F.sequence(F.lit(dt.date(1995, 12, 1)), F.lit(config.SNAPSHOT_DATE), F.expr("interval 1 month"))
+        periods = spark.range(1).select(F.explode(ends).alias("ate")).select(F.add_months("ate", -11).alias("de"), "ate")
+    return D.debtors_in_periods(spark.read.parquet(path), periods)
+
+
 # -- SQL stating the results (DuckDB, over the input tables as views) -------------------
 
 DEBT_ROLLUP_SQL = Q.with_ctes(Q.DEBT_CTE, """

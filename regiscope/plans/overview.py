@@ -44,6 +44,11 @@ def regime_by_size(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.regime_by_size(_reg(spark, base_dir))
 
 
+def registry_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry rows by status, tax regime, size and city, with every subtotal."""
+    return O.registry_cube(_reg(spark, base_dir))
+
+
 def top_legal_natures(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
     """The most common legal natures among active establishments."""
     return O.top_legal_natures(_reg(spark, base_dir), k)
@@ -232,6 +237,11 @@ REGISTRY_TOTALS_SQL = """
 SELECT count(*)::BIGINT AS total, count(*) FILTER (WHERE situacao = 'Ativa')::BIGINT AS total_ativas
 FROM establishments"""
 
+REGISTRY_CUBE_SQL = f"""
+SELECT grouping(situacao, regime, porte, municipio_nome)::INTEGER AS totalizado, situacao, regime, porte, municipio_nome, count(*)::BIGINT AS n
+FROM (SELECT situacao, {Q.REGIME} AS regime, porte, municipio_nome FROM establishments)
+GROUP BY CUBE (situacao, regime, porte, municipio_nome)"""
+
 COUNT_BY_STATUS_SQL = "SELECT situacao, count(*)::BIGINT AS n FROM establishments GROUP BY situacao"
 
 COUNT_BY_REGIME_SQL = f"""
