@@ -8,12 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiscope import config
+from regiscope.functions import id_key
 from regiscope.operators import overview as O
+from regiscope.operators.debt import money_sum
+from regiscope.operators.ranking import top_k
 from regiscope.plans import inputs
 from regiscope.plans import sql_parts as Q
-from regiscope.plans.explorer import explorer_table
+from regiscope.plans.explorer import REGISTER_FLAG_COLUMNS, explorer_table
 from regiscope.sources import Tables, new_output_dir, write_json_document
 
+# What the overview reads of the explorer table.
+CROSSED_COLUMNS = ("cnpj", "razao_social", "municipio_nome", "flag_pgfn", *REGISTER_FLAG_COLUMNS, "divida", "divida_previdenciario",
+                   "divida_nao_previdenciario", "divida_fgts", "qtd_inscricoes_uniao")
+
 
 def _reg(spark: SparkSession, base_dir: str) -> DataFrame:
     return inputs.tables(spark, base_dir).establishments
@@ -194,25 +201,27 @@ def _registry_arrays(t: Tables) -> DataFrame:
                                                           r["porte"].alias("porte"), r["n"].alias("n"))))
 
 
-def snapshot_frame(t: Tables, as_of: _dt.date = config.SNAPSHOT_DATE) -> DataFrame:
+def _debt_parts(crossed: DataFrame, k: int = 20) -> list[DataFrame]:
+    """Debt totals and the ranking of debtors from rows that carry their id's debt."""
+    money = ("divida", "divida_previdenciario", "divida_nao_previdenciario", "divida_fgts")
+    debtors = crossed.where("flag_pgfn").groupBy(id_key("cnpj").alias("cnpj")).agg(
+        F.min(F.struct("razao_social", "municipio_nome")).alias("_name"), *(F.max(c).alias(c) for c in (*money, "qtd_inscricoes_uniao")))
+    names = ("total", "previdenciario", "nao_previdenciario", "fgts")
+    totals = debtors.agg(F.count("*").alias("cnpjs_com_divida"), *(money_sum(F.col(c)).alias(name) for c, name in zip(money, names, strict=True)))
+    ranked = top_k(debtors, [F.desc("divida"), F.asc("cnpj")], k).select("pos", "cnpj", "_name.*", "divida", "qtd_inscricoes_uniao")
+    return [totals.select(F.struct("*").alias("pgfn")), _panel(ranked, "pgfn_top", ranked.columns, _cmp_field("pos")).drop("_one")]
+
+
+def snapshot_frame(t: Tables, crossed: DataFrame, as_of: _dt.date = config.SNAPSHOT_DATE) -> DataFrame:
     """The overview document as a one-row DataFrame.
 
-    The registry panels come from one scan (:func:`_registry_arrays`); the
-    register counts, the debt totals and the debt ranking are one-row frames of
-    their own, joined on a constant key (one row on each side).
+    The registry panels come from one scan (:func:`_registry_arrays`). ``crossed`` is the explorer table, which
+    already holds every row's registers and debt; it is read more than once, so it should be a written table. The
+    parts have one row each and are joined on a constant key.
     """
-    reg = t.establishments
-    debt = t.debt_records
-    parts = [
-        O.flag_counts(explorer_table(t)).agg(
-            F.map_from_entries(F.collect_list(F.struct("rotulo", "n"))).alias("flags")),
-        O.debt_totals(reg, debt).select(F.struct("*").alias("pgfn")),
-        _panel(O.top_debtors(reg, debt), "pgfn_top",
-               ["pos", "cnpj", "razao_social", "municipio_nome", "divida", "qtd_inscricoes_uniao"],
-               _cmp_field("pos")).drop("_one"),
-    ]
+    flags = O.flag_counts(crossed).agg(F.map_from_entries(F.collect_list(F.struct("rotulo", "n"))).alias("flags"))
     doc = _registry_arrays(t).withColumn("_one", F.lit(1))
-    for p in parts:
+    for p in (flags, *_debt_parts(crossed)):
         doc = doc.join(p.withColumn("_one", F.lit(1)), "_one")
     return doc.select(
         F.lit(as_of.strftime("%d/%m/%Y")).alias("gerado_em"),
@@ -225,7 +234,9 @@ def snapshot_frame(t: Tables, as_of: _dt.date = config.SNAPSHOT_DATE) -> DataFra
 def overview_snapshot(spark: SparkSession, base_dir: str, as_of: _dt.date = config.SNAPSHOT_DATE,
                       out_dir: str | None = None) -> DataFrame:
     """Assemble the overview document, write it as one JSON file and return it."""
-    doc = snapshot_frame(inputs.tables(spark, base_dir), as_of)
+    t, crossed = inputs.tables(spark, base_dir), new_output_dir(spark, "crossed_registry")
+    explorer_table(t).select(*CROSSED_COLUMNS).write.parquet(crossed)
+    doc = snapshot_frame(t, spark.read.parquet(crossed), as_of)
     path = out_dir or new_output_dir(spark, "overview_snapshot")
     write_json_document(doc, path)
     return spark.read.schema(doc.schema).json(path)

@@ -27,18 +27,25 @@ def refresh_table(spark: SparkSession, table_root: str, updates: DataFrame,
     base = current_version(spark, table_root)
     if base is None and initial is None:
         raise FileNotFoundError(f"no registry version under {table_root}")
+    known = None if base is None else spark.read.parquet(_applied(base))
+    registry, applied = apply_feed(initial if base is None else spark.read.parquet(base), updates, known)
+    path = new_version(table_root)
+    write_parquet(applied, _applied(path))
+    return publish_version(registry, table_root, path)
+
+
+def apply_feed(registry: DataFrame, updates: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The registry after a delivery of the feed, and the last change applied to each id.
+
+    ``known`` is the second result of the delivery before; updates that are not newer than what it holds change nothing.
+    """
     winners = feed_winners(updates)
     applied = winners.select("key", F.struct(*ORDER_COLUMNS).alias("last"))
-    if base is None:
-        registry, newer = initial, winners
-    else:
-        registry, known = spark.read.parquet(base), spark.read.parquet(_applied(base))
+    if known is not None:
         before = known.withColumnRenamed("last", "before")
-        newer = winners.join(before, "key", "left").where(F.col("before").isNull() | (F.struct(*ORDER_COLUMNS) > F.col("before"))).drop("before")
+        winners = winners.join(before, "key", "left").where(F.col("before").isNull() | (F.struct(*ORDER_COLUMNS) > F.col("before"))).drop("before")
         applied = known.unionByName(applied).groupBy("key").agg(F.max("last").alias("last"))
-    path = new_version(table_root)
-    write_parquet(applied, _applied(path))
-    return publish_version(merge_feed(registry, newer), table_root, path)
+    return merge_feed(registry, winners), applied
 
 
 def _applied(version: str) -> str:

@@ -53,5 +53,11 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.base_dir, name)
         return self._frames[name]
 
+    def with_table(self, name: str, frame: DataFrame) -> Tables:
+        """The same tables with ``frame`` in place of one of them."""
+        other = Tables(self.spark, self.base_dir)
+        other._frames = self._frames | {name: frame}
+        return other
+
     def path(self, name: str) -> str:
         return table_path(self.base_dir, name)

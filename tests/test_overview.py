@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regiscope.plans import overview as O
+from regiscope.plans.explorer import explorer_table
 
 
 @pytest.fixture(scope="module")
@@ -119,7 +120,8 @@ def test_top_debtors_one_row_per_id(spark, odd):
 def test_snapshot_arrays_equal_panel_jobs(spark, sf01):
     from regiscope.plans import inputs
 
-    doc = O.snapshot_frame(inputs.tables(spark, sf01)).first()
+    t = inputs.tables(spark, sf01)
+    doc = O.snapshot_frame(t, explorer_table(t)).first()
 
     def as_rows(arr):
         return [tuple(x.asDict().values()) for x in arr]
