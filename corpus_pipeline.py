@@ -18,8 +18,9 @@ from regiscope.sources.workspace import new_output_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the classifier, fitted on this folder's labels, finds toxic."""
-    scored = toxicity.score_toxicity(docs, toxicity.train_on(docs, read_table(spark, sf_dir, "labels")))
-    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")  # apart, so that no name meets the score's
+    scored = toxicity.score_toxicity(docs.select("text", rest), toxicity.train_on(docs, read_table(spark, sf_dir, "labels")))
+    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select("text", "rest.*").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Different texts stay, even if they share an id or have none; of rows that repeat both id and text, one stays.
     """
     blank = F.when(F.col("component").isNull(), F.col("mark"))  # a text without words is no copy of another
-    found = near_duplicates.near_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("_id"), "component", blank).agg(F.min("mark").alias("_mark"))
+    found = near_duplicates.near_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("_id"), "component", blank).agg(F.min("mark").alias("_mark")).select("_id", "_mark")
     kept = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.hash("text") == F.col("_mark")))
     first = F.row_number().over(Window.partitionBy("_id", "_mark", F.xxhash64("text")).orderBy("_mark"))
     return kept.withColumn("_row", first).where("_row = 1").select(docs.columns)
