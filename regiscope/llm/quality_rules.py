@@ -69,7 +69,7 @@ def _with_repeats(parts: DataFrame) -> DataFrame:
 
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Replace the text by counts of its words, characters, symbols and repetitions; other columns stay.
+    """Replace the text by counts of its words, characters, symbols and repetitions; other columns stay, but for those with the name of a count.
 
     A null or empty text gives zeros.
     """
@@ -84,7 +84,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_lines": F.size("_lines"), "n_distinct_words": F.size(F.array_distinct("_words")), "n_letters": F.length(F.regexp_replace("_text", r"\P{L}+", "")),
         "n_capitals": F.length(F.regexp_replace("_text", r"\P{Lu}+", "")), "n_digits": F.length("_text") - F.length(F.translate("_text", "0123456789", "")),
     }
-    return _with_repeats(parts).select(*rest, *(value.cast("long").alias(name) for name, value in counts.items()))
+    return _with_repeats(parts).select(*(c for c in rest if c not in counts), *(value.cast("long").alias(name) for name, value in counts.items()))
 
 
 def vote(measured: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def vote(measured: DataFrame) -> DataFrame:
     def of(value: str, good: float, bad: float) -> Column:
         return F.expr(f"CASE WHEN n_words = 0 THEN 0 WHEN {value} <= {good} THEN 1 WHEN {value} >= {bad} THEN -1 ELSE 0 END")
 
-    return measured.select("*", *(of(*rule).alias(f"vote_{name}") for name, rule in RULES.items()))
+    return measured.withColumns({f"vote_{name}": of(*rule) for name, rule in RULES.items()})
 
 
 class Accuracies:
@@ -132,7 +132,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     ``base_failed``: fewer than 50 words, or more than half of the words in repeated three-word windows. ``quality`` is
     the probability that the document is good; it is kept if that is 0.5 or more and ``base_failed`` is false. A null or
-    empty text fails. Repeated rows count as often as they occur. Columns of ``docs`` must not bear the names of the counts.
+    empty text fails. Repeated rows count as often as they occur. New columns replace those of ``docs`` with the same name.
     """
     spark, path = docs.sparkSession, new_output_dir(docs.sparkSession, "quality")
     vote(measure(docs, text_col)).write.parquet(path)

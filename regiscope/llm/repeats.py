@@ -54,8 +54,8 @@ class Windows(Protocol):
     def units(self, strings: pa.Array) -> np.ndarray:
         """Number of units in each packed string."""
 
-    def judge(self, strings: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of different strings with the smallest id that has each: the windows (string, offset) that a smaller id has too."""
+    def judge(self, strings: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of different strings with the smallest id that has each: the runs of windows (string, offset, number) that a smaller id has too."""
 
 
 def stretches(least: np.ndarray, spans: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,6 +71,13 @@ def stretches(least: np.ndarray, spans: np.ndarray, length: int) -> tuple[np.nda
     return doc[whole], first[whole], (stop - first)[whole]
 
 
+def window_runs(string: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """String, first offset and number of windows of each run of neighbouring windows, which come in order."""
+    new = np.append(True, (string[1:] != string[:-1]) | (offset[1:] != offset[:-1] + 1))[:len(string)]
+    first = np.flatnonzero(new)
+    return string[first], offset[first], np.diff(np.append(first, len(string)))
+
+
 def groups(*keys: np.ndarray) -> Iterator[tuple[int, int]]:
     """Start and end of each run of rows with equal keys."""
     if len(keys[0]):
@@ -184,18 +191,18 @@ def repeated_ranges(docs: DataFrame, windows: Windows) -> DataFrame:
         place[codes] = bucket
         _, back, times = np.unique(place, return_inverse=True, return_counts=True)
         several = np.flatnonzero(times[back] > 1)  # only these can share a window without being equal
-        string, offset = windows.judge(strings.take(pa.array(several)), owner[several])
+        string, offset, run = windows.judge(strings.take(pa.array(several)), owner[several])
         string = several[string]
         lost = np.flatnonzero(ids > owner[codes])
         whole = windows.units(strings.take(pa.array(codes[lost])))
         order = np.argsort(string, kind="stable")
-        string, offset = string[order], offset[order]
+        string, offset, run = string[order], offset[order], run[order]
         left = np.searchsorted(string, codes)
         count = np.where(ids == owner[codes], np.searchsorted(string, codes, "right") - left, 0)
         each = np.repeat(np.arange(len(codes)), count)
         inner = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-        begin = at[each] + offset[left[each] + inner]
-        return merged(np.append(ids[lost], ids[each]), np.append(marks[lost], marks[each]), np.append(at[lost], begin), np.append(at[lost] + whole, begin + length))
+        begin, end = at[each] + offset[left[each] + inner], at[each] + (offset + run)[left[each] + inner] + length - 1
+        return merged(np.append(ids[lost], ids[each]), np.append(marks[lost], marks[each]), np.append(at[lost], begin), np.append(at[lost] + whole, end))
 
     sent = docs.where("id is not null and text is not null").mapInArrow(send, "shard int, size long, body binary")
     found = sent.repartitionById(shards, "shard").mapInArrow(receive, FOUND)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiscope.llm.repeats import SENT_BYTES, Stretches, ranges_of, repeated_ranges, stretches, with_ranges
+from regiscope.llm.repeats import SENT_BYTES, Stretches, ranges_of, repeated_ranges, stretches, window_runs, with_ranges
 from regiscope.llm.textarrays import WHITE, portions, sliding_min, span_hashes, text_bytes, words
 from regiscope.sources.tables import read_table
 
@@ -40,11 +40,11 @@ class WordWindows:
     def units(self, strings: pa.Array) -> np.ndarray:
         return np.diff(words(*text_bytes(strings))[2])
 
-    def judge(self, strings: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def judge(self, strings: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, offsets = text_bytes(strings)
         starts, ends, spans = words(data, offsets)
         if len(starts) < self.length:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return tuple(np.zeros((3, 0), np.int64))
         letters = np.ascontiguousarray(data[~WHITE[data]])
         edges = np.append(0, np.cumsum(ends - starts))
         codes = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(letters)]).dictionary_encode().indices.to_numpy()
@@ -55,8 +55,8 @@ class WordWindows:
         keys, owner = keys[order], owners[string[window]][order]
         group = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         least = np.repeat(np.minimum.reduceat(owner, group), np.diff(np.append(group, len(keys))))
-        found = window[order[least < owner]]
-        return string[found], found - spans[string[found]]
+        found = np.sort(window[order[least < owner]])
+        return window_runs(string[found], found - spans[string[found]])
 
 
 def remove_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = WINDOW) -> DataFrame:

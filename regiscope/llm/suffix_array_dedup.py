@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiscope.llm.repeats import SENT_BYTES, Stretches, ranges_of, repeated_ranges, stretches, with_ranges
+from regiscope.llm.repeats import SENT_BYTES, Stretches, ranges_of, repeated_ranges, stretches, window_runs, with_ranges
 from regiscope.llm.textarrays import portions, sliding_min, text_bytes
 from regiscope.sources.tables import read_table
 
@@ -85,27 +85,25 @@ class ByteWindows:
     def units(self, strings: pa.Array) -> np.ndarray:
         return np.diff(text_bytes(strings)[1])
 
-    def judge(self, strings: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        levels, found = SuffixLevels(), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    def judge(self, strings: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        levels, found = SuffixLevels(), [tuple(np.zeros((3, 0), np.int64))]
         for string, _, suffixes in self._batches(strings):
             levels.add(suffixes, owners[string])
         for string, offset, suffixes in self._batches(strings):
             smaller = levels.owners(suffixes, owners[string]) < owners[string]
-            found.append((string[smaller], offset[smaller]))
+            found.append(window_runs(string[smaller], offset[smaller]))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
     def _batches(self, strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """String, offset and bytes of the suffixes of each batch of strings."""
+        """String, offset and bytes of the suffixes, so many at a time; a long string goes on in the next batch."""
         data, offsets = text_bytes(strings)
         before = np.append(0, np.cumsum(np.diff(offsets) - self.length + 1))
-        first = 0
-        while first < len(strings):
-            last = max(first + 1, int(np.searchsorted(before, before[first] + BATCH_SUFFIXES, "right")) - 1)
-            string = np.repeat(np.arange(first, last), np.diff(before[first:last + 1]))
-            offset = np.arange(before[first], before[last]) - before[string]
+        for first in range(0, int(before[-1]), BATCH_SUFFIXES):
+            suffix = np.arange(first, min(first + BATCH_SUFFIXES, int(before[-1])))
+            string = np.searchsorted(before, suffix, "right") - 1
+            offset = suffix - before[string]
             suffixes = np.lib.stride_tricks.sliding_window_view(data, self.length)[offsets[string] + offset]
             yield string, offset, suffixes.view(f"S{self.length}").ravel()
-            first = last
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH) -> DataFrame:

@@ -141,8 +141,9 @@ def train(labelled: DataFrame) -> np.ndarray:
 def score_toxicity(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
     """Append ``toxicity`` (0 to 1) and ``offending``, the sentences that alone reach the threshold, as bytes and score.
 
-    A null or empty text scores 0. All other columns and rows, repeated ones too, stay.
+    A null or empty text scores 0. All other columns and rows, repeated ones too, stay; a column named like a new one gives way.
     """
+    docs = docs.drop("toxicity", "offending")
     sent = docs.sparkSession.sparkContext.broadcast(weights)  # one number for each of 2 ** FEATURE_BITS features
     names = docs.columns
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])

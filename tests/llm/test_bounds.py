@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from regiscope.llm import textarrays, toxicity
+import corpus_pipeline
+from regiscope.llm import quality_rules, suffix_array_dedup, textarrays, toxicity
 
 
 def test_hashes_do_not_depend_on_where_a_span_lies(monkeypatch):
@@ -62,3 +65,26 @@ def test_training_text_is_cut_in_portions():
     feature, edges, of_text = toxicity._cut(texts)
     assert len(feature) == 900_000 and len(edges) == 600_001 and edges[-1] == 900_000 and (np.diff(of_text) == 2).all()
     assert (feature.reshape(-1, 3) == feature[:3]).all()
+
+
+def test_two_long_texts_of_one_letter_are_judged_in_bounded_memory():
+    strings = pa.array([b"a" * 6_000_000, b"a" * 5_000_000 + b"b" * 60], pa.large_binary())
+    tracemalloc.start()
+    string, offset, run = suffix_array_dedup.ByteWindows().judge(strings, np.array([1, 2]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (string == 1).all() and offset[0] == 0 and run.sum() == 5_000_000 - 49 and (offset[1:] == np.cumsum(run)[:-1]).all()
+    assert peak < 250 << 20  # fifty bytes for each place would be 550 MB
+
+
+def test_columns_named_like_results_do_no_harm(spark):
+    names = ["toxicity", "offending", "component", "component_id", "kept", "mark", "id", "passes", "finish", "target", "n_words", "vote_length", "quality"]
+    docs = spark.createDataFrame([(i, f"some words of text {i} about rivers", "web", "en", 30) for i in range(6)], "doc_id long, text string, source string, lang string, n_chars int")
+    docs = docs.select("*", *(F.lit("own").alias(name) for name in names))
+    for stage in (corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.mask_personal_data, corpus_pipeline.mix_sources):
+        result = stage(spark, docs, "")
+        assert result.columns == docs.columns and result.select(*names).distinct().collect() == [("own",) * len(names)]
+    scored = toxicity.score_toxicity(docs, np.zeros(1 << toxicity.FEATURE_BITS))
+    assert len(set(scored.columns)) == len(scored.columns) and scored.first().toxicity == 0 and scored.first().kept == "own"
+    judged = quality_rules.judge_quality(docs)
+    assert len(set(judged.columns)) == len(judged.columns) and {(r.n_words, r.kept, r.mark) for r in judged.collect()} == {(7, False, "own")}
