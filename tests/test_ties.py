@@ -63,3 +63,14 @@ def test_every_similar_pair_is_found(spark, tmp_path):
     frames = (spark.createDataFrame([(n,) for n in sorted(names)], "nome string") for names in (listed, known))
     got = {(r.nome_lista, r.nome_registro): r.similaridade for r in similar_names(*frames, str(tmp_path / "names")).collect()}
     assert got == want and len(want) > 60 and ("aaa", "aaaa") in want
+
+
+def test_names_are_stored_without_their_runs(spark, tmp_path):
+    rnd = random.Random(4)
+    syllables = ["ba", "ce", "di", "fo", "gu", "la", "me", "ni"]
+    # made-up names of few syllables, so that most share many runs
+    names = sorted({" ".join("".join(rnd.choices(syllables, k=3)) for _ in range(4)) + " comercio de pecas ltda" for _ in range(20000)})
+    frame = spark.createDataFrame([(n,) for n in names], "nome string")
+    found = similar_names(frame.limit(20), frame, str(tmp_path / "names"))
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert stored < 4 * sum(map(len, names)) and found.where("similaridade = 1").count() == 20
