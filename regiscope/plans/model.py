@@ -77,11 +77,14 @@ def _chance() -> Column:
     return vector_to_array("probability").getItem(1).cast("double")
 
 
-def scored_ids(features: DataFrame, revenue: DataFrame) -> tuple[DataFrame, PipelineModel]:
-    """Chance of real profit for every row of ``features``, and the model."""
+def labelled_ids(features: DataFrame, revenue: DataFrame) -> DataFrame:
+    """``features`` with ``rotulo``, whether the id's revenue is above the threshold (NULL if unknown), and ``treino``."""
     labels = latest_revenue(revenue).select("cnpj", F.col("acima_limite").alias("rotulo"))
-    data = features.join(labels, "cnpj", "left").withColumn(
-        "treino", F.col("rotulo").isNotNull() & training_flag())
+    return features.join(labels, "cnpj", "left").withColumn("treino", F.col("rotulo").isNotNull() & training_flag())
+
+
+def scored_ids(data: DataFrame) -> tuple[DataFrame, PipelineModel]:
+    """Chance of real profit for every row of ``data``, and the model. Each step of the fit reads ``data`` again, so it should be a stored table."""
     train = data.where("treino").withColumn("label", F.col("rotulo").cast("double"))
     model = pipeline().fit(train)
     return model.transform(data).select("cnpj", "rotulo", "treino", _chance().alias("probabilidade")), model
@@ -102,8 +105,8 @@ def real_profit_model(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Fit the model on the labelled training ids, save it with the scores of every id."""
     t = inputs.tables(spark, base_dir)
     root = out_dir or new_output_dir(spark, "real_profit_model")
-    features = _written(spark, id_features(t.establishments), f"{root}/features")
-    return _published(spark, root, *scored_ids(features, t.revenue_reports))
+    data = _written(spark, labelled_ids(id_features(t.establishments), t.revenue_reports), f"{root}/features")
+    return _published(spark, root, *scored_ids(data))
 
 
 def lookalikes(data: DataFrame) -> tuple[DataFrame, PipelineModel | None]:

@@ -25,3 +25,9 @@ def test_model_beats_bound_on_held_out_ids(spark, sf01, scratch_dir):
     from pyspark.ml import PipelineModel
 
     assert PipelineModel.load(f"{scratch_dir}/m/model") is not None
+
+
+def test_labels_are_joined_once_and_stored(spark, sf01, scratch_dir):
+    scored = model.real_profit_model(spark, sf01, out_dir=f"{scratch_dir}/m")
+    stored = spark.read.parquet(f"{scratch_dir}/m/features").select("cnpj", "rotulo", "treino")
+    assert stored.exceptAll(scored.select(stored.columns)).count() == 0
