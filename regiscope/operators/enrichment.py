@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from regiscope import config
 from regiscope.config import DEFAULT_WEIGHTS, ScoreWeights
 from regiscope.functions import id_key, tax_regime
-from regiscope.operators.facts import attach_facts, fact_flag, key_facts
+from regiscope.operators.facts import CARRIED, attach_facts, fact_flag, key_facts
 from regiscope.sources.rules import tier_lookups
 from regiscope.sources.tables import require_columns
 
@@ -96,7 +96,7 @@ def enrich(
     """
     base = registry.drop(*[c for c in config.ENRICH_DERIVED if c in registry.columns])
     require_columns(base, config.ENRICH_REQUIRED, "registry")
-    columns = base.columns
+    columns = [c for c in base.columns if c != CARRIED]
     keyed = base.withColumn(_KEY, id_key("cnpj"))
 
     if facts is None and (id_lists is not None or debt is not None):

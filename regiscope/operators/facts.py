@@ -126,6 +126,10 @@ def key_facts(
     return unioned.groupBy("key").agg(*aggs)
 
 
+#: Column of a registry whose rows carry the facts of their id.
+CARRIED = "_facts"
+
+
 def fact_flag(name: str) -> Column:
     """A fact flag after the left join: NULL (no facts for the key) reads as false."""
     return F.coalesce(F.col(name), F.lit(False))
@@ -145,5 +149,8 @@ def attach_facts(df: DataFrame, facts: DataFrame, key: str = "key") -> DataFrame
     Spark chooses the join. A session that sets
     ``spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold`` lets it hash the
     facts where each partition's share is small, and sort them elsewhere.
+    Rows that carry their facts already (``CARRIED``) are not joined again.
     """
+    if CARRIED in df.columns:
+        return df.select("*", f"{CARRIED}.*").drop(CARRIED)
     return df.join(facts.withColumnRenamed("key", key), key, "left")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiscope.functions import id_key
+from regiscope.operators.facts import CARRIED
 
 UPDATE_COLUMNS = (
     "razao_social", "matriz_filial", "situacao", "data_situacao", "data_abertura",
@@ -31,7 +32,7 @@ def feed_winners(updates: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed(registry: DataFrame, winners: DataFrame) -> DataFrame:
+def merge_feed(registry: DataFrame, winners: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Upsert the winners into the registry.
 
     Registry rows of a winning key (repeats included) take the winner's feed
@@ -40,18 +41,26 @@ def merge_feed(registry: DataFrame, winners: DataFrame) -> DataFrame:
     AQE can split a hot registry key). A winning key with no registry row adds one
     row with the winner's id and columns: an anti join of the winners with the
     registry's distinct keys.
+
+    With ``facts`` (unique per ``key``), rows carry those of their id in one more column, ``CARRIED``. They are joined
+    while the registry is dealt out by id for the merge, which saves whoever needs them from dealing it out again.
     """
     columns = registry.columns
     reg = registry.withColumn("_key", id_key("cnpj"))
     win = winners.select(F.col("key").alias("_key"), F.lit(True).alias("_won"),
                          *[F.col(c).alias(f"_w_{c}") for c in UPDATE_COLUMNS])
-    updated = reg.join(win, "_key", "left").select(*[
+    carried = [] if facts is None else [CARRIED]
+
+    def with_facts(rows: DataFrame) -> DataFrame:
+        return rows if facts is None else rows.join(facts.select(F.col("key").alias("_key"), F.struct(*(c for c in facts.columns if c != "key")).alias(CARRIED)), "_key", "left")
+
+    updated = with_facts(reg.join(win, "_key", "left")).select(*carried, *[
         F.when(F.coalesce(F.col("_won"), F.lit(False)), F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c)
         if c in UPDATE_COLUMNS else F.col(c)
         for c in columns
     ])
     known = reg.select("_key").distinct()
-    fresh = winners.join(known, winners["key"] == known["_key"], "left_anti").select(*[
+    fresh = with_facts(winners.withColumnRenamed("key", "_key").join(known, "_key", "left_anti")).select(*carried, *[
         F.col(c) if c == "cnpj" or c in UPDATE_COLUMNS else F.lit(None).cast(registry.schema[c].dataType).alias(c)
         for c in columns
     ])

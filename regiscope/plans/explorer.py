@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regiscope import config
 from regiscope.functions import id_key, tax_regime
 from regiscope.operators import explorer as X
-from regiscope.operators.facts import attach_facts, fact_count, fact_flag, fact_money, key_facts
+from regiscope.operators.facts import CARRIED, attach_facts, fact_count, fact_flag, fact_money, key_facts
 from regiscope.operators.ranking import number_rows, top_k
 from regiscope.plans import inputs
 from regiscope.plans import sql_parts as Q
@@ -33,7 +33,7 @@ def explorer_rows(registry: DataFrame, debt: DataFrame, id_lists: DataFrame) ->
     flags = {f"flag_{s}": [s] for s in config.REGISTER_SOURCES}
     facts = key_facts(debt=debt, id_lists=id_lists, flags=flags)
     keyed = registry.select(*EXPLORER_COLUMNS, "opcao_mei", "opcao_simples",
-                            id_key("cnpj").alias("_key"))
+                            id_key("cnpj").alias("_key"), *(c for c in registry.columns if c == CARRIED))
     joined = attach_facts(keyed, facts, "_key")
     return joined.select(
         *EXPLORER_COLUMNS,

@@ -34,10 +34,11 @@ def refresh_table(spark: SparkSession, table_root: str, updates: DataFrame,
     return publish_version(registry, table_root, path)
 
 
-def apply_feed(registry: DataFrame, updates: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def apply_feed(registry: DataFrame, updates: DataFrame, known: DataFrame | None = None, facts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The registry after a delivery of the feed, and the last change applied to each id.
 
     ``known`` is the second result of the delivery before; updates that are not newer than what it holds change nothing.
+    ``facts`` are carried by the rows, see :func:`merge_feed`.
     """
     winners = feed_winners(updates)
     applied = winners.select("key", F.struct(*ORDER_COLUMNS).alias("last"))
@@ -45,7 +46,7 @@ def apply_feed(registry: DataFrame, updates: DataFrame, known: DataFrame | None
         before = known.withColumnRenamed("last", "before")
         winners = winners.join(before, "key", "left").where(F.col("before").isNull() | (F.struct(*ORDER_COLUMNS) > F.col("before"))).drop("before")
         applied = known.unionByName(applied).groupBy("key").agg(F.max("last").alias("last"))
-    return merge_feed(registry, winners), applied
+    return merge_feed(registry, winners, facts), applied
 
 
 def _applied(version: str) -> str:

@@ -13,8 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiscope import config
 from regiscope.functions import count_where, id_key, is_active
 from regiscope.operators.enrichment import is_potential
+from regiscope.operators.facts import CARRIED, key_facts
 from regiscope.plans import inputs
 from regiscope.plans.explorer import explorer_table
 from regiscope.plans.overview import snapshot_frame
@@ -60,17 +62,20 @@ def publish_release(t: Tables, root: str, as_of: _dt.date) -> DataFrame:
     spark, old, name = t.spark, release_tables(t.spark, root), uuid.uuid4().hex
     new = f"{root}/tables/{name}"
     before = t if old is None else t.with_table("establishments", spark.read.parquet(f"{old}/registry"))
-    registry, applied = apply_feed(before.establishments, t.registry_updates, None if old is None else spark.read.parquet(f"{old}/applied"))
+    flags = {f"flag_{s}": [s] for s in config.REGISTER_SOURCES} | {"flag_beneficiaria": [config.BENEFICIARY_SOURCE], "flag_inova": config.INNOVATION_SOURCES}
+    facts = key_facts(debt=t.debt_records, id_lists=inputs.id_lists(t), flags=flags)
+    carrying, applied = apply_feed(before.establishments, t.registry_updates, None if old is None else spark.read.parquet(f"{old}/applied"), facts)
 
     def stored(frame: DataFrame, part: str) -> DataFrame:
         return spark.read.parquet(write_parquet(frame, f"{new}/{part}"))
 
     stored(applied, "applied")
-    after = t.with_table("establishments", stored(registry, "registry"))
+    after = t.with_table("establishments", stored(carrying, "carrying"))  # the outputs come from here without another join by id
+    registry = stored(after.establishments.drop(CARRIED), "registry")
     enriched, explorer = stored(inputs.enriched(after), "enriched"), stored(explorer_table(after), "explorer")
     doc = snapshot_frame(after, explorer, as_of)
     overview = spark.read.schema(doc.schema).json(write_json_document(doc, f"{new}/overview"))
-    check_release(after.establishments, enriched, explorer, overview)
+    check_release(registry, enriched, explorer, overview)
     both = indicators(inputs.enriched(before)).withColumnRenamed("valor", "antes").join(indicators(enriched).withColumnRenamed("valor", "depois"), "indicador")
     report = publish_version(both.withColumn("tabelas", F.lit(name)), root)
     return spark.read.parquet(report).select("indicador", "antes", "depois")

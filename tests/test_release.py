@@ -36,3 +36,14 @@ def test_releases_follow_each_other_and_a_failed_one_is_not_published(spark, odd
     again = _values(release.panel_release(spark, odd, root=root))
     assert again == {k: (after, after) for k, (_, after) in first.items()}
     assert release.release_tables(spark, root) != current and spark.read.parquet(f"{current}/registry").count() == first["total"][1]
+
+
+def test_outputs_belong_to_the_registry_and_need_no_further_join(spark, odd, tmp_path):
+    release.panel_release(spark, odd, root=str(tmp_path))
+    t, tables = inputs.tables(spark, odd), release.release_tables(spark, str(tmp_path))
+    after = t.with_table("establishments", spark.read.parquet(f"{tables}/registry"))
+    for part, wanted in (("enriched", inputs.enriched(after)), ("explorer", release.explorer_table(after))):
+        stored = spark.read.parquet(f"{tables}/{part}")
+        assert stored.columns == wanted.columns and stored.exceptAll(wanted).isEmpty() and wanted.exceptAll(stored).isEmpty()
+    carrying = t.with_table("establishments", spark.read.parquet(f"{tables}/carrying"))
+    assert "Join" not in release.explorer_table(carrying)._jdf.queryExecution().optimizedPlan().toString()
