@@ -6,8 +6,10 @@ coordinates. Documents that agree in a band of five coordinates are candidates.
 
 Equal sets form one node. In each bucket every node is compared with the smallest one, which joins most groups in a
 number of comparisons in proportion to their size. Buckets whose nodes are still in different components mostly hold
-texts that share a passage and are otherwise different. Their nodes get finer bands, which such pairs rarely share, and all
-that agree in one and lie in different components are compared. Links are always confirmed on the full sets.
+texts that share a passage, or are changed copies of one text, and yet are not similar. Two sets can only be similar if they
+share one of their rarer shingles, so those nodes are looked up by these: each is first compared with the most typical text that
+has one, then with what is left in other components. This second step misses no link between them. Links are always confirmed
+on the full sets.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regiscope.llm.textarrays import mix, slices, span_hashes, text_bytes, words
+from regiscope.llm.textarrays import SLICE_BYTES, mix, portions, slices, span_hashes, text_bytes, words
 from regiscope.operators.components import connected_components
 from regiscope.sources.tables import read_table
 from regiscope.sources.workspace import new_output_dir
@@ -29,8 +31,6 @@ SHINGLE = 5
 PERCENT = 75
 #: A pair of similarity 0.75 shares no band with a chance of 0.00002.
 BANDS, ROWS = 40, 5
-#: Finer bands, each of nine of the same coordinates, for what the first links leave apart; here the chance is 0.00005.
-FINE_BANDS, FINE_ROWS = 256, 9
 
 _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 _BASE = np.uint64(0xD1342543DE82EF95)
@@ -79,20 +79,11 @@ def bands(shingles: np.ndarray) -> np.ndarray:
     return mix(total).view(np.int64)
 
 
-def fine_bands(shingles: np.ndarray) -> np.ndarray:
-    """As ``bands``, for the finer bands."""
-    chosen = np.random.default_rng(11).permuted(np.tile(np.arange(BANDS * ROWS), (FINE_BANDS, 1)), axis=1)[:, :FINE_ROWS]
-    total = np.arange(FINE_BANDS, dtype=np.uint64)
-    for column in signature(shingles)[chosen].T:
-        total = (total + column) * _BASE
-    return mix(total).view(np.int64)
-
-
-def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [fine_bands(np.frombuffer(s.as_buffer(), np.uint64)) for s in batch.column("shingles")]
-        flat, ends = pa.array(np.concatenate([np.zeros(0, np.int64), *found])), pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-        yield pa.RecordBatch.from_arrays([batch.column("n"), batch.column("size"), batch.column("part"), pa.ListArray.from_arrays(ends, flat)], ["n", "size", "part", "fine"])
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches, "shingles", SLICE_BYTES):
+        data, offsets = text_bytes(batch.column("shingles"))
+        lists = pa.ListArray.from_arrays(pa.array(offsets // 8, pa.int32()), pa.array(data.copy().view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("n"), batch.column("size"), lists], ["n", "size", "shingles"])
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +117,39 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
+def _early_shingles(rows: DataFrame) -> DataFrame:
+    """Of each set (``n``, ``size``, ``shingle``), the shingles of which one must be the first that a similar set shares.
+
+    All sets are read from their rarest shingle to their most frequent one. ``rest`` counts the shingles from here on that
+    other sets have too, so it bounds what can be shared; ``share`` is the part of the set that others have too.
+    """
+    often = rows.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    own = Window.partitionBy("n")
+    ranked = rows.join(often, "shingle").withColumn("rest", F.row_number().over(own.orderBy(F.desc("often"), "shingle")).cast("long"))
+    return ranked.withColumn("share", F.count("*").over(own) / F.col("size")).where(f"100 * rest >= {PERCENT} * size").drop("often")
+
+
+def _pairs_between_parts(early: DataFrame) -> DataFrame:
+    """Pairs of sets in different parts that may be similar, by their early shingles.
+
+    Two sets of sizes s and t are similar if they share PERCENT / (100 + PERCENT) of s + t, so what is left of a set from a shingle on
+    limits the size of its partners. Sets meet only if each is within the other's limit, in steps of 5%. The largest part at a
+    shingle is not compared with itself.
+    """
+    counts = early.groupBy("shingle", "part").count().groupBy("shingle").agg(F.max(F.struct("count", "part")).alias("top"), F.count("*").alias("parts"))
+    mixed = early.join(counts.where("parts > 1").select("shingle", F.col("top.part").alias("main")), "shingle")
+
+    def step(size: str) -> str:
+        return f"CAST(floor(20 * ln({size})) AS int)"
+
+    limit = f"{100 + PERCENT} * rest DIV {PERCENT} - size"
+    left = mixed.selectExpr("shingle", "n", "size", "rest", "part", "main", f"{step('size')} AS own", f"explode(sequence({step(f'{PERCENT} * size / 100')}, {step(limit)})) AS other")
+    right = left.select("shingle", F.col("own").alias("other"), F.col("other").alias("own"), *(F.col(c).alias(f"{c}_b") for c in ("n", "size", "rest", "part")))
+    fits = f"part <> part_b AND {100 + PERCENT} * least(rest, rest_b) >= {PERCENT} * (size + size_b)"
+    found = left.where("part <> main").join(right, ["shingle", "own", "other"]).where(fits)
+    return found.select(F.least("n", "n_b").alias("n"), F.greatest("n", "n_b").alias("n_b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``mark`` (hash of the text), ``n_shingles``, ``component``, ``component_id`` and ``kept``.
 
@@ -161,16 +185,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = shared.join(roots, "node", "left").select("bucket", "node", "size", F.coalesce("root", "node").alias("root"))
     open_ = placed.groupBy("bucket").agg(F.min("root").alias("m"), F.max("root").alias("n")).where("m <> n").select("bucket")
     apart = stored(placed.join(open_, "bucket").select("node", "size", "root", F.xxhash64("node").alias("n")).distinct(), "apart")
-    refined = apart.join(sets, "node").select("n", "size", F.xxhash64("root").alias("part"), "shingles").mapInArrow(_refine, "n long, size long, part long, fine array<long>")
-    fine = stored(refined, "fine").select("n", "size", "part", F.explode("fine").alias("fine"))
-    mixed = fine.groupBy("fine").agg(F.min("part").alias("m"), F.max("part").alias("o")).where("m <> o").select("fine")
-    left = stored(fine.join(mixed, "fine"), "mixed")
-    right = left.select("fine", F.col("n").alias("n_b"), F.col("size").alias("size_b"), F.col("part").alias("part_b"))
-    fits = f"part < part_b AND 100 * least(size, size_b) >= {PERCENT} * greatest(size, size_b)"
-    pairs = left.join(right, "fine").where(fits).select("n", "n_b").distinct()
-    named = pairs.join(apart.select("n", F.col("node").alias("a")), "n").join(apart.select(F.col("n").alias("n_b"), F.col("node").alias("b")), "n_b")
-    more = stored(links(named.select("a", "b")), "more-links")
-    every = connected_components(first.unionAll(more), f"{path}/all") if more.limit(1).count() else roots
+    spread = stored(apart.join(sets, "node").select("n", "size", "shingles").mapInArrow(_spread, "n long, size long, shingles array<long>"), "spread")
+    early = stored(_early_shingles(spread.select("n", "size", F.explode("shingles").alias("shingle"))), "early")
+
+    def named(pairs: DataFrame) -> DataFrame:
+        return pairs.join(apart.select("n", F.col("node").alias("a")), "n").join(apart.select(F.col("n").alias("n_b"), F.col("node").alias("b")), "n_b").select("a", "b")
+
+    typical = early.groupBy("shingle").agg(F.max(F.struct("share", "n")).alias("typical")).select("shingle", F.col("typical.n").alias("n_b"))
+    second = stored(links(named(early.join(typical, "shingle").where("n <> n_b").select("n", "n_b").distinct())), "second-links")
+    roots = connected_components(first.unionAll(second), f"{path}/second")
+    parts = apart.join(roots, "node", "left").select("n", F.xxhash64(F.coalesce(roots["root"], "node")).alias("part"))
+    third = stored(links(named(_pairs_between_parts(stored(early.join(parts, "n"), "parts")))), "third-links")
+    every = connected_components(first.unionAll(second).unionAll(third), f"{path}/all") if third.limit(1).count() else roots
 
     known = described.join(every, "node", "left").select("id", "mark", "size", F.coalesce("root", "node").alias("root"))
     least = known.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))

@@ -121,6 +121,28 @@ def test_near_duplicates_of_a_group_with_hangers_on_equal_brute_force(spark):
     assert 5 < len(set(root)) < len(root) - 50
 
 
+def test_changed_copies_that_are_not_similar_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rnd, compare, compared = random.Random(4), near_duplicates._compare, spark.sparkContext.accumulator(0)
+    base = [f"w{i}" for i in range(150)]
+    texts = [base]
+    for edits in [1, 2] * 20 + [7, 8, 9] * 100:  # made-up copies: 40 close to the first text, 300 too far from all others
+        text = list(base)
+        for at in rnd.sample(range(4, 146, 6), edits):
+            text[at] = f"x{rnd.randrange(10**9)}"
+        texts.append(text)
+
+    def counted(batches):
+        for batch in batches:
+            compared.add(len(batch))
+            yield from compare(iter([batch]))
+
+    monkeypatch.setattr(near_duplicates, "_compare", counted)
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(rows).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [0] * 41 + list(range(41, 341))
+    assert 40 <= compared.value < 10 * len(texts)
+
+
 def test_quality_rules(spark):
     rnd = random.Random(1)
     clean = [" ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(120)) for _ in range(40)]
